@@ -66,18 +66,18 @@ def _is_word(piece: Column) -> Column:
 
 
 def keyword_mentions(posts: DataFrame, keywords: DataFrame, key: str = "post_id") -> DataFrame:
-    """``key, keyword`` for every post and keyword it mentions.
+    """Every post row paired with each keyword it mentions (all post columns kept).
 
     Uses per-row patterns when the keyword count is at most ``REGEX_LIMIT`` and a
-    piece join otherwise. ``posts`` holds ``key`` and ``text``.
+    piece join otherwise. ``posts`` holds a unique ``key`` and ``text``.
     """
     count = keywords.count()
     if count <= REGEX_LIMIT:
         words = sorted(r["keyword"] for r in keywords.collect())
         return posts.select(
-            key, F.explode(mentioned_keywords(F.col("text"), words)).alias("keyword")
+            "*", F.explode(mentioned_keywords(F.col("text"), words)).alias("keyword")
         )
-    return _piece_join_mentions(posts, keywords, key)
+    return posts.join(_piece_join_mentions(posts, keywords, key), key)
 
 
 def _piece_join_mentions(posts: DataFrame, keywords: DataFrame, key: str) -> DataFrame:
