@@ -1,7 +1,8 @@
-"""Shared fixtures: a local Spark session, the test tables and a DuckDB comparer."""
+"""Shared fixtures: a local Spark session, table folders and a DuckDB comparer."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -11,7 +12,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["feed_posts", "labelled_lines", "term_list", "lexicon_entries", "tracked_keywords"]
+from textpulse.sources.tables import SCHEMAS
+
+TABLES = list(SCHEMAS)
 
 
 def data_root() -> str:
@@ -20,18 +23,17 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (
+    session = (
         SparkSession.builder.master("local[4]")
         .appName("textpulse-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .getOrCreate()
     )
-    session = builder.getOrCreate()
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and not session.conf.get(
-        "spark.checkpoint.dir", None
-    ):
+    if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="textpulse-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -53,41 +55,65 @@ def sf_odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
+def utc(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+
+
+def write_tables(spark: SparkSession, **tables: list[tuple]) -> str:
+    """Write small tables (rows as tuples in schema order) to a fresh folder."""
+    folder = tempfile.mkdtemp(prefix="textpulse-tables-")
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(
+            os.path.join(folder, f"{name}.parquet")
+        )
+    return folder
+
+
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     """Run ``sql`` in DuckDB over views named after the tables in ``tables_dir``."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        elif os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
-def _normalise(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for col in out.columns:
-        s = out[col]
-        if pd.api.types.is_datetime64_any_dtype(s):
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[col] = s.astype("datetime64[us]").astype("int64")
-        elif pd.api.types.is_float_dtype(s):
-            out[col] = s.round(9)
-        elif pd.api.types.is_integer_dtype(s) or pd.api.types.is_bool_dtype(s):
-            out[col] = s.astype("Int64") if not pd.api.types.is_bool_dtype(s) else s
-        else:
-            out[col] = s.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else (list(v) if hasattr(v, "__len__") and not isinstance(v, str) else v)).map(
-                lambda v: repr(v) if isinstance(v, list) else v
-            )
-    out = out.astype(object).where(out.notna(), None)
-    return out.sort_values(list(out.columns), key=lambda c: c.map(repr)).reset_index(drop=True)
+def _cell(value):
+    if value is None:
+        return None
+    if isinstance(value, float) and math.isnan(value):
+        return None
+    if isinstance(value, float):
+        return round(value, 9)
+    if isinstance(value, (pd.Timestamp, dt.datetime)):
+        ts = pd.Timestamp(value)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.value // 1000
+    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
+        return repr([_cell(v) for v in value.tolist()])
+    if isinstance(value, (list, tuple)):
+        return repr([_cell(v) for v in value])
+    if hasattr(value, "item"):
+        return _cell(value.item())
+    return value
+
+
+def rows_of(frame: pd.DataFrame) -> list[tuple]:
+    """Rows of a pandas frame as sorted, comparable tuples."""
+    rows = [tuple(_cell(v) for v in row) for row in frame.itertuples(index=False, name=None)]
+    return sorted(rows, key=repr)
 
 
 def assert_same(spark_df, expected: pd.DataFrame) -> None:
-    """Compare a Spark result with a pandas frame, ignoring row order."""
+    """Compare a Spark result with a pandas frame: same columns, same rows in any order."""
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    a, b = _normalise(got), _normalise(expected)
+    a, b = rows_of(got), rows_of(expected)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
-    pd.testing.assert_frame_equal(a, b, check_dtype=False)
+    for x, y in zip(a, b):
+        assert x == y, f"{x} != {y}"

@@ -32,6 +32,7 @@ from textpulse.sources.posts import english
 from textpulse.sources.tables import LEXICON_ENTRIES, TRACKED_KEYWORDS
 from textpulse.streaming.common import (
     StreamSettings,
+    chained_state,
     first_deliveries,
     foreach_batch_sink,
     parquet_sink,
@@ -98,7 +99,9 @@ def sliding_counts_stream(
     spark: SparkSession, input_dir: str, out_dir: str, checkpoint: str, settings: StreamSettings
 ) -> StreamingQuery:
     """Append the tag counts of every closed window to a Parquet table."""
-    return parquet_sink(closed_window_counts(spark, input_dir, settings), out_dir, checkpoint, settings)
+    counts = closed_window_counts(spark, input_dir, settings)
+    with chained_state(spark):
+        return parquet_sink(counts, out_dir, checkpoint, settings)
 
 
 def trend_report_stream(
@@ -106,7 +109,8 @@ def trend_report_stream(
 ) -> StreamingQuery:
     """Per closed window: top ten tags merged by sound, with the topic total."""
     counts = closed_window_counts(spark, input_dir, settings)
-    return foreach_batch_sink(counts, trends.window_top_merged, out_dir, checkpoint, settings)
+    with chained_state(spark):
+        return foreach_batch_sink(counts, trends.window_top_merged, out_dir, checkpoint, settings)
 
 
 def phonetic_trend_stream(
@@ -114,7 +118,8 @@ def phonetic_trend_stream(
 ) -> StreamingQuery:
     """Per closed window: the ten largest sound-alike groups over all spellings."""
     counts = closed_window_counts(spark, input_dir, settings)
-    return foreach_batch_sink(counts, trends.window_top_codes, out_dir, checkpoint, settings)
+    with chained_state(spark):
+        return foreach_batch_sink(counts, trends.window_top_codes, out_dir, checkpoint, settings)
 
 
 def tracked_keywords(spark: SparkSession, keywords_path: str) -> list[str]:
