@@ -62,7 +62,7 @@ def remove_stop_words(
             )
         ).alias(out)
     )
-    return df.join(rebuilt, key)
+    return df.join(rebuilt, key).select(*df.columns, out)
 
 
 def _count_hits(tokens: Column, words: list[str]) -> Column:
@@ -99,7 +99,8 @@ def count_lexicon_hits(
             F.count(F.when(F.col("_neg"), 1)).alias("q"),
         )
     )
-    return df.join(counted, key, "left").fillna(0, ["n", "p", "q"])
+    joined = df.join(counted, key, "left").fillna(0, ["n", "p", "q"])
+    return joined.select(*df.columns, "n", "p", "q")
 
 
 def add_scores(df: DataFrame, lex: Lexicon) -> DataFrame:
@@ -127,7 +128,7 @@ def subtract_stop_tokens(tokens: DataFrame, lex: Lexicon) -> DataFrame:
     if lex.literals is not None:
         return tokens.where(~F.col("token").isin(lex.literals["stop"]))
     stop = lex.table("stop").select(F.col("word").alias("token"))
-    return tokens.join(stop, "token", "left_anti")
+    return tokens.join(stop, "token", "left_anti").select(*tokens.columns)
 
 
 def dead_entries(lex: Lexicon) -> DataFrame:

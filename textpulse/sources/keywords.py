@@ -92,21 +92,20 @@ def _piece_join_mentions(posts: DataFrame, keywords: DataFrame, key: str) -> Dat
     max_width = kw_pieces.agg(F.max("width")).first()[0] or 0
     pieces = posts.where(F.col("text").isNotNull()).select(key, _pieces(F.col("text")).alias("tp"))
     tp = F.col("tp")
-    runs = []
-    for width in range(1, max_width + 1):
-        runs.append(
-            F.transform(
-                F.sequence(F.lit(0), F.size(tp) - width),
-                lambda i, w=width: F.struct(
-                    F.lit(w).alias("width"),
-                    F.array_join(F.slice(tp, i + 1, w), "").alias("gram"),
-                    ((i == 0) | ~_is_word(F.element_at(tp, F.greatest(i, F.lit(1))))).alias("open_before"),
-                    ((i + w == F.size(tp)) | ~_is_word(F.element_at(tp, F.least(i + w + 1, F.size(tp))))).alias(
-                        "open_after"
-                    ),
-                ),
+
+    def run_of(width: int):
+        def gram(i):
+            after = F.element_at(tp, F.least(i + width + 1, F.size(tp)))
+            return F.struct(
+                F.lit(width).alias("width"),
+                F.array_join(F.slice(tp, i + 1, width), "").alias("gram"),
+                ((i == 0) | ~_is_word(F.element_at(tp, F.greatest(i, F.lit(1))))).alias("open_before"),
+                ((i + width == F.size(tp)) | ~_is_word(after)).alias("open_after"),
             )
-        )
+
+        return F.transform(F.sequence(F.lit(0), F.size(tp) - width), gram)
+
+    runs = [run_of(width) for width in range(1, max_width + 1)]
     guarded = [F.when(F.size(tp) >= w, r).otherwise(F.array()) for w, r in enumerate(runs, 1)]
     grams = pieces.select(key, F.explode(F.flatten(F.array(*guarded))).alias("g")).select(key, "g.*")
     hits = grams.join(kw_pieces, (grams["gram"] == kw_pieces["keyword"]) & (grams["width"] == kw_pieces["width"]))
