@@ -6,13 +6,14 @@ import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import utc, write_tables
 from textpulse.operators import trends
 from textpulse.plans import models as model_plans
 from textpulse.plans import streams as stream_plans
 from textpulse.session import run_dir
-from textpulse.sources.posts import first_deliveries
+from textpulse.sources.posts import first_deliveries, read_merged
 from textpulse.sources.tables import FEED_POSTS
 from textpulse.streaming import jobs
 from textpulse.streaming.common import StreamSettings, finish
@@ -95,7 +96,7 @@ def test_stream_scoring_equals_batch_scoring(spark, sf_small):
     base = run_dir(spark, "test_scoring")
     settings = StreamSettings(file_glob="feed_posts.parquet", available_now=True)
     finish(jobs.classifier_stream(spark, sf_small, f"{model_dir}/model", f"{base}/out", f"{base}/cp", settings))
-    streamed = spark.read.schema("post_id bigint, prediction double").parquet(f"{base}/out")
+    streamed = read_merged(spark, f"{base}/out", T.StructType.fromDDL("post_id bigint, prediction double"))
     feed = spark.read.schema(FEED_POSTS).parquet(f"{sf_small}/feed_posts.parquet")
     posts = first_deliveries(feed, ["text"]).where(F.col("text").isNotNull())
     batch = model_plans.score_texts(model_plans.load(f"{model_dir}/model"), posts, ["post_id"])
@@ -117,9 +118,9 @@ def test_posts_merge_skips_batches_already_merged(spark):
 
     table = run_dir(spark, "test_merge")
     batch = spark.createDataFrame([post(1, 0, "#a"), post(2, 1, "#b")], FEED_POSTS)
-    assert merge_batch(spark, batch, "000001", table)
-    assert not merge_batch(spark, batch, "000001", table)
+    assert merge_batch(spark, batch, 1, table)
+    assert not merge_batch(spark, batch, 1, table)
     again = spark.createDataFrame([post(2, 1, "#b changed", received_delay=9), post(3, 2, "#c")], FEED_POSTS)
-    assert merge_batch(spark, again, "000002", table)
+    assert merge_batch(spark, again, 2, table)
     got = {r["post_id"]: r["text"] for r in read_posts_table(spark, table).collect()}
     assert got == {1: "#a", 2: "#b", 3: "#c"}

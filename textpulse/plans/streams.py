@@ -9,12 +9,14 @@ the shared checkpoint location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from textpulse.plans import models as model_plans
 from textpulse.plans.oracle_sql import POSTS, SLIDING, WINDOW_TOP, coded_labels_sql
 from textpulse.plans.sentiment import CLEANED, KEYWORDS, LEXICON, scored_sql
 from textpulse.session import run_dir
 from textpulse.sources import posts as post_tables
+from textpulse.sources.posts import read_merged
 from textpulse.sources.tables import FEED_POSTS, read_table, table_path
 from textpulse.streaming import jobs
 from textpulse.streaming.common import StreamSettings, finish, read_batch_folders
@@ -63,7 +65,7 @@ def post_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed feed into the posts table, each post once."""
     out, checkpoint = _run(spark, "post_ingest_stream")
     finish(jobs.ingest_stream(spark, tables_dir, out, checkpoint, BACKFILL))
-    return spark.read.schema(FEED_POSTS).parquet(out)
+    return read_merged(spark, out, FEED_POSTS)
 
 
 SLIDING_TAG_COUNTS_STREAM_SQL = f"""WITH {SLIDING}
@@ -110,7 +112,7 @@ def keyword_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, checkpoint = _run(spark, "keyword_posts_stream")
     keywords = table_path(tables_dir, "tracked_keywords")
     finish(jobs.keyword_posts_stream(spark, tables_dir, keywords, out, checkpoint, BACKFILL))
-    return spark.read.schema("post_id bigint, text string").parquet(out)
+    return read_merged(spark, out, T.StructType.fromDDL("post_id bigint, text string"))
 
 
 SENTIMENT_STREAM_SQL = f"""WITH {CLEANED}, {LEXICON}, {scored_sql('cleaned', 'post_id')}, {KEYWORDS}
@@ -136,7 +138,7 @@ def sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         "post_id bigint, clean_text string, n bigint, p bigint, q bigint, "
         "pos_score double, neg_score double, sentiment string"
     )
-    return spark.read.schema(schema).parquet(out)
+    return read_merged(spark, out, T.StructType.fromDDL(schema))
 
 
 def nb_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +147,7 @@ def nb_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_plans.naive_bayes_job(spark, table_path(tables_dir, "labelled_lines"), model_run)
     out, checkpoint = _run(spark, "nb_stream_scoring")
     finish(jobs.classifier_stream(spark, tables_dir, f"{model_run}/model", out, checkpoint, BACKFILL))
-    return spark.read.schema("post_id bigint, prediction double").parquet(out)
+    return read_merged(spark, out, T.StructType.fromDDL("post_id bigint, prediction double"))
 
 
 def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,10 +14,12 @@ point analytics at the written table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textpulse.sources.tables import FEED_POSTS, SCHEMAS
 
@@ -75,55 +77,79 @@ def ingest_posts(spark: SparkSession, feed_path: str, posts_path: str) -> DataFr
     return spark.read.parquet(posts_path).drop("day")
 
 
-def _merged_batches(spark: SparkSession, ledger_path: str) -> DataFrame | None:
+def _merged_batches(spark: SparkSession, ledger_path: str) -> list[int]:
     try:
-        return spark.read.schema("batch_id string, merged_at timestamp").parquet(ledger_path)
+        ledger = spark.read.schema("batch_id long, merged_at timestamp").parquet(ledger_path)
     except Exception as err:  # the ledger does not exist before the first merge
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
+            return []
         raise
+    return [r["batch_id"] for r in ledger.select("batch_id").collect()]
 
 
-def merge_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: str, table_path: str
+def merge_once(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    root: str,
+    build: Callable[[DataFrame], DataFrame] | None = None,
 ) -> bool:
-    """Upsert one landing batch into the posts table at ``table_path`` by ``post_id``.
+    """Pass each post of a landing batch on once, as its earliest-received row.
 
-    A post not yet in the table is inserted with its earliest-received row of the
-    batch; a post already present is left unchanged. Batches already recorded in the
-    ledger are skipped, so re-running a batch is a no-op. Each batch is written to
-    its own sub-folder with overwrite, so a batch interrupted before its ledger entry
-    rewrites the same rows on retry. Returns True when the batch was merged now.
+    Posts already passed on by an earlier batch are left out; the rest go through
+    ``build`` (the identity by default) and are written to ``root/batch_id=<id>``,
+    and their ids to ``root/_seen/batch_id=<id>``. Batch ids must increase. Merged
+    batches are recorded in a ledger, so re-running a batch is a no-op, and a batch
+    interrupted before its ledger entry simply rewrites its own folders on retry.
+
+    The check against earlier posts reads only the ids of earlier batches, pruned
+    to this batch's id range through Parquet statistics: new posts get new ids, so
+    only recent files are read. Returns True when the batch was merged now.
     """
-    ledger_path = f"{table_path}/_batches"
-    ledger = _merged_batches(spark, ledger_path)
-    done = [] if ledger is None else [r.batch_id for r in ledger.select("batch_id").collect()]
+    ledger_path = f"{root}/_batches"
+    done = _merged_batches(spark, ledger_path)
     if batch_id in done:
         return False
-    fresh = first_deliveries(batch)
-    if done:
-        present = (
-            spark.read.schema(FEED_POSTS)
-            .parquet(*[f"{table_path}/batch_id={b}" for b in done])
-            .select("post_id")
-        )
-        fresh = fresh.join(present, "post_id", "left_anti")
-    fresh.select(*POST_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-    record = spark.createDataFrame([(batch_id,)], "batch_id string").withColumn(
+    firsts = first_deliveries(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fresh = firsts
+        low, high = firsts.agg(F.min("post_id"), F.max("post_id")).first()
+        if done and low is not None:
+            seen = (
+                spark.read.schema("post_id bigint, batch_id long")
+                .parquet(f"{root}/_seen")
+                .where((F.col("batch_id") < batch_id) & F.col("post_id").between(low, high))
+                .select("post_id")
+            )
+            fresh = fresh.join(seen, "post_id", "left_anti")
+        out = fresh if build is None else build(fresh)
+        out.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        fresh.select("post_id").write.mode("overwrite").parquet(f"{root}/_seen/batch_id={batch_id}")
+    finally:
+        firsts.unpersist()
+    record = spark.createDataFrame([(batch_id,)], "batch_id long").withColumn(
         "merged_at", F.current_timestamp()
     )
     record.write.mode("append").parquet(ledger_path)
     return True
 
 
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> bool:
+    """Upsert one landing batch into the posts table at ``table_path`` by ``post_id``.
+
+    A post not yet in the table is inserted with its earliest-received row of the
+    batch; a post already present is left unchanged; re-running a batch is a no-op.
+    """
+    return merge_once(spark, batch, batch_id, table_path)
+
+
 def merge_hourly_batches(spark: SparkSession, feed: DataFrame, table_path: str) -> DataFrame:
     """Merge the feed into the posts table one UTC landing hour at a time, in order.
 
     The loop runs one job per landing hour; only the list of hours reaches the
     driver. Returns the posts table after all batches.
     """
-    hour_no = F.floor(F.unix_seconds(F.col("received_ts")) / 3600)
-    hourly = feed.withColumn("_batch", F.lpad(hour_no.cast("string"), 12, "0"))
+    hourly = feed.withColumn("_batch", F.floor(F.unix_seconds(F.col("received_ts")) / 3600))
     hours = sorted(r["_batch"] for r in hourly.select("_batch").distinct().collect())
     for hour in hours:
         merge_batch(spark, hourly.where(F.col("_batch") == hour).drop("_batch"), hour, table_path)
@@ -132,4 +158,9 @@ def merge_hourly_batches(spark: SparkSession, feed: DataFrame, table_path: str)
 
 def read_posts_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged posts table, without its batch partition column."""
-    return spark.read.schema(FEED_POSTS).parquet(f"{table_path}/batch_id=*").select(*POST_COLUMNS)
+    return read_merged(spark, table_path, FEED_POSTS).select(*POST_COLUMNS)
+
+
+def read_merged(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows written by :func:`merge_once` under ``root`` (all merged batches)."""
+    return spark.read.schema(schema).parquet(f"{root}/batch_id=*")

@@ -10,22 +10,19 @@ replayed after a failure rewrites the same rows instead of adding them twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from textpulse.sources.posts import merge_once
 from textpulse.sources.tables import FEED_POSTS
 
 WATERMARK_SECONDS = 600
 TRIGGER = "10 seconds"
-CHAINED_STATE_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
-WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 
 
 @dataclass(frozen=True)
@@ -59,78 +56,45 @@ def read_posts(spark: SparkSession, input_dir: str, settings: StreamSettings) ->
     return reader.parquet(input_dir)
 
 
-def first_deliveries(
-    posts: DataFrame, schema: StructType = FEED_POSTS, expire_after_seconds: int | None = None
-) -> DataFrame:
-    """Each post once, as its earliest-received row, whenever its copies land.
-
-    Keyed state remembers every post id already passed on, so a later delivery adds
-    nothing; within one micro-batch the earliest-received copy wins. Without
-    ``expire_after_seconds`` the state is kept for good (a delivery at any delay is
-    recognised). With it, ``posts`` must carry an event-time watermark and a post's
-    state expires once the watermark passes its ``ts`` plus that delay; copies
-    arriving later are behind the watermark, so windowed consumers drop them.
-    The state function is a closure, so it ships to executors by value.
-    """
-    expire_ms = None if expire_after_seconds is None else expire_after_seconds * 1000
-
-    def first_delivery(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        if expire_ms is not None:
-            latest = int(pd.Timestamp(rows["ts"].max()).timestamp() * 1000)
-            state.setTimeoutTimestamp(max(latest + expire_ms, state.getCurrentWatermarkMs() + 1))
-        yield rows.sort_values("received_ts", kind="stable").head(1)
-
-    timeout = GroupStateTimeout.NoTimeout if expire_ms is None else GroupStateTimeout.EventTimeTimeout
-    return posts.groupBy("post_id").applyInPandasWithState(
-        first_delivery, schema, "seen boolean", "append", timeout
-    )
-
-
 def watermarked_posts(posts: DataFrame, settings: StreamSettings) -> DataFrame:
     """Posts with an event-time watermark on ``ts``, each post once as its first delivery.
 
-    The de-duplication state of a post lives until the watermark passes the post;
-    the watermark is declared again on the output so windowed aggregations
-    downstream emit closed windows in append mode.
+    Copies of a post that land before the watermark passes its ``ts`` are merged
+    into the earliest-received one (an append-mode aggregate keyed by post id and
+    ``ts``, emitted once the watermark passes); copies landing later are behind the
+    watermark and dropped as late. The chained window aggregations downstream use
+    Spark's per-operator watermarks, so no emitted row counts as late there.
     """
     marked = posts.withWatermark("ts", settings.watermark)
-    firsts = first_deliveries(marked, expire_after_seconds=settings.watermark_seconds)
-    return firsts.withWatermark("ts", settings.watermark)
+    rest = [c for c in FEED_POSTS.fieldNames() if c not in ("post_id", "ts")]
+    firsts = marked.groupBy("post_id", "ts").agg(
+        F.min_by(F.struct(*rest), "received_ts").alias("_first")
+    )
+    flat = firsts.select("post_id", "ts", *[F.col(f"_first.{c}").alias(c) for c in rest])
+    return flat.dropDuplicatesWithinWatermark(["post_id"])
 
 
-@contextmanager
-def chained_state(spark: SparkSession):
-    """Settings for starting a windowed aggregation after the de-duplication state.
+def once_per_post_sink(
+    stream: DataFrame,
+    build: Callable[[DataFrame], DataFrame] | None,
+    root: str,
+    checkpoint: str,
+    settings: StreamSettings,
+) -> StreamingQuery:
+    """Start ``stream`` so that each post is passed on once, as its first delivery.
 
-    * Spark rejects this chain by default because the first operator may emit rows
-      behind the watermark. Here that is intended: such rows are late and the
-      window aggregation drops them, which is exactly the contract of the streams.
-    * The watermark is declared before and after the de-duplication. Filters that
-      do not touch ``ts`` are pushed below the second declaration, so it may see
-      fewer rows; the ``max`` policy keeps the watermark 10 minutes behind the
-      largest ``ts`` of every row read. The policy is stored in the checkpoint.
+    Every micro-batch is merged with :func:`textpulse.sources.posts.merge_once`:
+    earliest-received copy per post within the batch, posts passed on by earlier
+    batches left out (at any delay), ``build`` applied, outputs written per batch
+    and recorded in a ledger so a replayed batch changes nothing.
     """
-    wanted = {CHAINED_STATE_CHECK: "false", WATERMARK_POLICY: "max"}
-    previous = {key: spark.conf.get(key, None) for key in wanted}
-    for key, value in wanted.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    spark = stream.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_once(spark, batch, batch_id, root, build)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return with_trigger(writer, settings).start()
 
 
 def with_trigger(writer: DataStreamWriter, settings: StreamSettings) -> DataStreamWriter:

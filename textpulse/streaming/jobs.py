@@ -10,9 +10,10 @@ repeating rows.
 * ``trend_report_stream`` and ``phonetic_trend_stream`` rank every closed window
   inside ``foreachBatch`` (ranking functions are not allowed on a stream itself);
   append mode hands over each window exactly once and whole.
-* ``keyword_posts_stream``, ``sentiment_stream`` and ``classifier_stream`` are
-  stateless after de-duplication: a per-row filter, lexicon scoring or a fitted
-  pipeline applied to every new post.
+* ``ingest_stream``, ``keyword_posts_stream``, ``sentiment_stream`` and
+  ``classifier_stream`` merge every micro-batch exactly once (earliest copy per
+  post, posts seen in earlier batches left out), then apply a per-row filter,
+  lexicon scoring or a fitted pipeline to the new posts.
 * ``preview_stream`` prints the first rows of every micro-batch.
 """
 
@@ -26,15 +27,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textpulse.functions.text import letters_clean
 from textpulse.operators import sentiment, trends
-from textpulse.sources.keywords import REGEX_LIMIT, mention_pattern, normalised_keywords
-from textpulse.sources.lexicon import Lexicon, load_lexicon
+from textpulse.sources.keywords import (
+    REGEX_LIMIT,
+    keyword_mentions,
+    mention_pattern,
+    normalised_keywords,
+)
+from textpulse.sources.lexicon import load_lexicon
 from textpulse.sources.posts import english
 from textpulse.sources.tables import LEXICON_ENTRIES, TRACKED_KEYWORDS
 from textpulse.streaming.common import (
     StreamSettings,
-    chained_state,
-    first_deliveries,
     foreach_batch_sink,
+    once_per_post_sink,
     parquet_sink,
     read_posts,
     watermarked_posts,
@@ -72,16 +77,11 @@ PHONETIC_TREND = T.StructType(
 )
 
 
-class LexiconTooLargeForStreamError(ValueError):
-    """Raised when word lists are too large to score per row inside a stream."""
-
-
 def ingest_stream(
     spark: SparkSession, input_dir: str, table_dir: str, checkpoint: str, settings: StreamSettings
 ) -> StreamingQuery:
     """Append each post once, as its first-landed row, to the posts table."""
-    posts = first_deliveries(read_posts(spark, input_dir, settings))
-    return parquet_sink(posts, table_dir, checkpoint, settings)
+    return once_per_post_sink(read_posts(spark, input_dir, settings), None, table_dir, checkpoint, settings)
 
 
 def closed_window_counts(spark: SparkSession, input_dir: str, settings: StreamSettings) -> DataFrame:
@@ -100,8 +100,7 @@ def sliding_counts_stream(
 ) -> StreamingQuery:
     """Append the tag counts of every closed window to a Parquet table."""
     counts = closed_window_counts(spark, input_dir, settings)
-    with chained_state(spark):
-        return parquet_sink(counts, out_dir, checkpoint, settings)
+    return parquet_sink(counts, out_dir, checkpoint, settings)
 
 
 def trend_report_stream(
@@ -109,8 +108,7 @@ def trend_report_stream(
 ) -> StreamingQuery:
     """Per closed window: top ten tags merged by sound, with the topic total."""
     counts = closed_window_counts(spark, input_dir, settings)
-    with chained_state(spark):
-        return foreach_batch_sink(counts, trends.window_top_merged, out_dir, checkpoint, settings)
+    return foreach_batch_sink(counts, trends.window_top_merged, out_dir, checkpoint, settings)
 
 
 def phonetic_trend_stream(
@@ -118,24 +116,32 @@ def phonetic_trend_stream(
 ) -> StreamingQuery:
     """Per closed window: the ten largest sound-alike groups over all spellings."""
     counts = closed_window_counts(spark, input_dir, settings)
-    with chained_state(spark):
-        return foreach_batch_sink(counts, trends.window_top_codes, out_dir, checkpoint, settings)
+    return foreach_batch_sink(counts, trends.window_top_codes, out_dir, checkpoint, settings)
 
 
-def tracked_keywords(spark: SparkSession, keywords_path: str) -> list[str]:
-    """Normalised keywords, loaded once; their number is checked before collecting."""
-    keywords = normalised_keywords(spark.read.schema(TRACKED_KEYWORDS).parquet(keywords_path))
-    count = keywords.count()
-    if count > REGEX_LIMIT:
-        raise ValueError(f"{count} keywords exceed the per-row matching limit of {REGEX_LIMIT}")
-    return sorted(r["keyword"] for r in keywords.collect())
+class TrackedKeywords:
+    """Normalised keywords, loaded once when a stream starts.
 
+    Up to ``REGEX_LIMIT`` keywords are matched with per-row patterns; more are
+    matched with the piece join, which needs no collection to the driver.
+    """
 
-def _mentions_any(posts: DataFrame, keywords: list[str]) -> DataFrame:
-    text = F.col("text")
-    if not keywords:
-        return posts.where(F.lit(False))
-    return posts.where(text.isNotNull() & text.rlike(mention_pattern(keywords)))
+    def __init__(self, spark: SparkSession, keywords_path: str) -> None:
+        self.table = normalised_keywords(
+            spark.read.schema(TRACKED_KEYWORDS).parquet(keywords_path)
+        ).cache()
+        count = self.table.count()
+        self.words = sorted(r["keyword"] for r in self.table.collect()) if count <= REGEX_LIMIT else None
+
+    def mentioning(self, posts: DataFrame) -> DataFrame:
+        """The rows of ``posts`` whose text mentions at least one keyword."""
+        text = F.col("text")
+        if self.words is not None:
+            if not self.words:
+                return posts.where(F.lit(False))
+            return posts.where(text.isNotNull() & text.rlike(mention_pattern(self.words)))
+        hits = keyword_mentions(posts.select("post_id", "text"), self.table).select("post_id")
+        return posts.join(hits.distinct(), "post_id", "left_semi")
 
 
 def keyword_posts_stream(
@@ -147,17 +153,12 @@ def keyword_posts_stream(
     settings: StreamSettings,
 ) -> StreamingQuery:
     """Pass on ``post_id, text`` of every new post that mentions a tracked keyword."""
-    posts = first_deliveries(read_posts(spark, input_dir, settings))
-    matching = _mentions_any(posts, tracked_keywords(spark, keywords_path))
-    return parquet_sink(matching.select("post_id", "text"), out_dir, checkpoint, settings)
+    keywords = TrackedKeywords(spark, keywords_path)
 
+    def build(firsts: DataFrame) -> DataFrame:
+        return keywords.mentioning(firsts).select("post_id", "text")
 
-def stream_lexicon(spark: SparkSession, lexicon_path: str) -> Lexicon:
-    """Load and validate the word lists; a stream needs them as per-row literals."""
-    lex = load_lexicon(spark.read.schema(LEXICON_ENTRIES).parquet(lexicon_path))
-    if lex.literals is None:
-        raise LexiconTooLargeForStreamError("word lists exceed the per-row literal limit")
-    return lex
+    return once_per_post_sink(read_posts(spark, input_dir, settings), build, out_dir, checkpoint, settings)
 
 
 def sentiment_stream(
@@ -169,15 +170,22 @@ def sentiment_stream(
     checkpoint: str,
     settings: StreamSettings,
 ) -> StreamingQuery:
-    """Label every new keyword-mentioning post POSITIVE or NEGATIVE."""
-    lex = stream_lexicon(spark, lexicon_path)
-    posts = first_deliveries(read_posts(spark, input_dir, settings))
-    matching = _mentions_any(posts, tracked_keywords(spark, keywords_path))
-    cleaned = matching.select("post_id", letters_clean(F.col("text")).alias("clean_text"))
-    scored = sentiment.score_texts(cleaned, lex, "post_id").select(
-        "post_id", "clean_text", "n", "p", "q", "pos_score", "neg_score", "sentiment"
-    )
-    return parquet_sink(scored, out_dir, checkpoint, settings)
+    """Label every new keyword-mentioning post POSITIVE or NEGATIVE.
+
+    The three word lists are loaded and validated once, before the stream starts;
+    a missing or empty list stops the job with an error.
+    """
+    lex = load_lexicon(spark.read.schema(LEXICON_ENTRIES).parquet(lexicon_path))
+    keywords = TrackedKeywords(spark, keywords_path)
+
+    def build(firsts: DataFrame) -> DataFrame:
+        matching = keywords.mentioning(firsts)
+        cleaned = matching.select("post_id", letters_clean(F.col("text")).alias("clean_text"))
+        return sentiment.score_texts(cleaned, lex, "post_id").select(
+            "post_id", "clean_text", "n", "p", "q", "pos_score", "neg_score", "sentiment"
+        )
+
+    return once_per_post_sink(read_posts(spark, input_dir, settings), build, out_dir, checkpoint, settings)
 
 
 def classifier_stream(
@@ -190,10 +198,12 @@ def classifier_stream(
 ) -> StreamingQuery:
     """Classify every new post with text using a saved pipeline, loaded once."""
     model = PipelineModel.load(model_dir)
-    posts = first_deliveries(read_posts(spark, input_dir, settings))
-    scored = model.transform(posts.where(F.col("text").isNotNull()))
-    out = scored.select("post_id", F.col("predicted_label").alias("prediction"))
-    return parquet_sink(out, out_dir, checkpoint, settings)
+
+    def build(firsts: DataFrame) -> DataFrame:
+        scored = model.transform(firsts.where(F.col("text").isNotNull()))
+        return scored.select("post_id", F.col("predicted_label").alias("prediction"))
+
+    return once_per_post_sink(read_posts(spark, input_dir, settings), build, out_dir, checkpoint, settings)
 
 
 def preview_stream(
