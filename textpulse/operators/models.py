@@ -34,6 +34,20 @@ TOKENISE = (
 )
 
 
+def spread(rows: DataFrame, key: str = "line_id") -> DataFrame:
+    """Training rows spread over at least the default parallelism, deterministically.
+
+    Estimators train one task per partition; a corpus read from a few large files
+    would otherwise train in a few tasks. Rows are hash-partitioned on ``key`` and
+    sorted within partitions, so seeded estimators see the same rows in the same
+    order on every run.
+    """
+    wanted = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= wanted:
+        return rows
+    return rows.repartition(wanted, key).sortWithinPartitions(key)
+
+
 class TooManyClassesError(ValueError):
     """Raised when the training labels hold more distinct values than supported."""
 
@@ -100,7 +114,7 @@ def naive_bayes_pipeline(
 def fit_naive_bayes(train: DataFrame, **settings) -> PipelineModel:
     """Fit the Naive Bayes pipeline on training rows holding ``text`` (or terms) and ``label``."""
     classes = training_classes(train)
-    return naive_bayes_pipeline(classes, **settings).fit(with_class_index(train, classes))
+    return naive_bayes_pipeline(classes, **settings).fit(with_class_index(spread(train), classes))
 
 
 def predictions(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -164,7 +178,7 @@ def fit_forest(
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width),
             IDF(inputCol="tf", outputCol="tfidf", minDocFreq=min_doc_freq),
         ]
-    ).fit(train)
+    ).fit(spread(train))
     idf_vector = weighting.stages[-1].idf
     used = [int(i) for i in idf_vector.toArray().nonzero()[0]] or [0]
     forest = Pipeline(
@@ -182,7 +196,7 @@ def fit_forest(
                 seed=seed,
             ),
         ]
-    ).fit(weighting.transform(train))
+    ).fit(weighting.transform(spread(train)))
     return PipelineModel(stages=[*weighting.stages, *forest.stages])
 
 

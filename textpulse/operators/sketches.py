@@ -15,7 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.operators.trends import PANE, WINDOW
+from textpulse.operators.trends import (
+    PANE_SECONDS,
+    WINDOW_SECONDS,
+    pane_number,
+    pane_start,
+    window_end,
+    window_numbers,
+)
 
 MAX_TRACKED = 65_536
 K_HEAVY = 2_000
@@ -43,13 +50,23 @@ def distinct_estimates(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def window_distinct_estimates(
-    tags: DataFrame, key: str = "tag", size: str = WINDOW, slide: str = PANE, ts: str = "ts"
+    tags: DataFrame,
+    key: str = "tag",
+    window_seconds: int = WINDOW_SECONDS,
+    pane_seconds: int = PANE_SECONDS,
+    ts: str = "ts",
 ) -> DataFrame:
     """Estimated distinct keys per sliding window: ``window_start, window_end, topics_est``."""
-    panes = tags.groupBy(F.window(ts, slide)["start"].alias("pane")).agg(
+    panes = tags.groupBy(pane_number(F.col(ts), pane_seconds).alias("_pane")).agg(
         F.hll_sketch_agg(key, HLL_LG_K).alias("sketch")
     )
-    window = F.window("pane", size, slide)
-    return panes.groupBy(
-        window["start"].alias("window_start"), window["end"].alias("window_end")
-    ).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("topics_est"))
+    numbers = panes.select(
+        F.explode(window_numbers(F.col("_pane"), window_seconds, pane_seconds)).alias("_w"), "sketch"
+    )
+    spread = numbers.select(pane_start(F.col("_w"), pane_seconds).alias("window_start"), "sketch")
+    estimates = spread.groupBy("window_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("topics_est")
+    )
+    return estimates.select(
+        "window_start", window_end(F.col("window_start"), window_seconds).alias("window_end"), "topics_est"
+    )

@@ -28,6 +28,8 @@ from textpulse.functions.text import ascii_clean, is_hashtag, space_split
 
 PANE = "10 seconds"
 WINDOW = "10 minutes"
+PANE_SECONDS = 10
+WINDOW_SECONDS = 600
 TOP_K = 10
 LABEL_SPELLINGS = 3
 
@@ -136,26 +138,56 @@ def group_by_code(
     )
 
 
+def pane_number(ts: Column, pane_seconds: int = PANE_SECONDS) -> Column:
+    """Index of the ``pane_seconds``-long pane holding ``ts`` (exact integer arithmetic)."""
+    micros = F.unix_micros(ts)
+    step = F.lit(pane_seconds * 1_000_000)
+    return ((micros - F.pmod(micros, step)) / step).cast("long")
+
+
+def window_numbers(pane: Column, window_seconds: int = WINDOW_SECONDS, pane_seconds: int = PANE_SECONDS) -> Column:
+    """Pane numbers at which the sliding windows containing ``pane`` start."""
+    return F.sequence(pane - (window_seconds // pane_seconds - 1), pane)
+
+
+def pane_start(number: Column, pane_seconds: int = PANE_SECONDS) -> Column:
+    """Start time of pane ``number``."""
+    return F.timestamp_micros(number * (pane_seconds * 1_000_000))
+
+
+def window_end(start: Column, window_seconds: int = WINDOW_SECONDS) -> Column:
+    return F.timestamp_micros(F.unix_micros(start) + window_seconds * 1_000_000)
+
+
 def sliding_counts(
     tags: DataFrame,
     key: str = "tag",
-    size: str = WINDOW,
-    slide: str = PANE,
+    window_seconds: int = WINDOW_SECONDS,
+    pane_seconds: int = PANE_SECONDS,
     ts: str = "ts",
 ) -> DataFrame:
     """Occurrences per sliding window and key: ``window_start, window_end, key, n``.
 
-    Windows are ``[start, start + size)`` with start a multiple of ``slide``. Panes
-    of length ``slide`` are counted first; each pane lies inside exactly
-    ``size / slide`` windows, so the pane counts are spread and summed.
+    Windows are ``[start, start + window)`` with start a multiple of the pane
+    length. Panes are counted first; each pane lies inside exactly
+    ``window / pane`` windows, so the pane counts are spread and summed. Panes and
+    windows are integers until the end. The spread rows are hash-partitioned by
+    window start, which the per-window steps after it (totals, rankings, merging)
+    reuse without another shuffle.
     """
-    panes = tags.groupBy(F.window(ts, slide)["start"].alias("pane"), key).agg(
+    panes = tags.groupBy(pane_number(F.col(ts), pane_seconds).alias("_pane"), key).agg(
         F.count(F.lit(1)).alias("n")
     )
-    window = F.window("pane", size, slide)
-    return panes.groupBy(
-        window["start"].alias("window_start"), window["end"].alias("window_end"), key
-    ).agg(F.sum("n").alias("n"))
+    numbers = panes.select(
+        F.explode(window_numbers(F.col("_pane"), window_seconds, pane_seconds)).alias("_w"), key, "n"
+    )
+    spread = numbers.select(
+        pane_start(F.col("_w"), pane_seconds).alias("window_start"), key, "n"
+    ).repartition("window_start")
+    counts = spread.groupBy("window_start", key).agg(F.sum("n").alias("n"))
+    return counts.select(
+        "window_start", window_end(F.col("window_start"), window_seconds).alias("window_end"), key, "n"
+    )
 
 
 def window_totals(sliding: DataFrame) -> DataFrame:
@@ -172,11 +204,23 @@ def window_top_tags(sliding: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def window_top_merged(sliding: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Per window, the top k tags merged by sound, with the window's topic total."""
+    """Per window, the top k tags merged by sound, with the window's topic total.
+
+    Rank and topic total come from one window pass over the window-partitioned
+    counts, so no join is needed.
+    """
     group = ["window_start", "window_end"]
-    merged = merge_sound_alikes(window_top_tags(sliding, k), group)
-    totals = window_totals(sliding).select(*group, "topics")
-    return merged.join(totals, group).select(*group, "topics", "rank", "label", "n")
+    ordered = Window.partitionBy(*group).orderBy(F.desc("n"), F.asc("tag"))
+    whole = Window.partitionBy(*group)
+    ranked = sliding.select(
+        *group,
+        "tag",
+        "n",
+        F.row_number().over(ordered).alias("rank"),
+        F.count(F.lit(1)).over(whole).alias("topics"),
+    ).where(F.col("rank") <= k)
+    merged = merge_sound_alikes(ranked, [*group, "topics"])
+    return merged.select(*group, "topics", "rank", "label", "n")
 
 
 def window_top_codes(sliding: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -63,5 +63,20 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read table ``name`` from ``tables_dir`` with its declared schema.
+
+    A table stored in fewer splittable pieces than the cluster has cores (one
+    large file with one row group, say) is spread over the default parallelism,
+    so per-row work such as cleaning, tokenising and hashing does not run in one
+    task. Tables of many files are left as read.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return parallel(df)
+
+
+def parallel(df: DataFrame) -> DataFrame:
+    """``df`` with at least the default parallelism of partitions."""
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
