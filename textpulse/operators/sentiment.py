@@ -33,10 +33,23 @@ def _stop_letter_words(lex: Lexicon) -> list[str]:
     return [w for w in lex.literals["stop"] if re.fullmatch("[a-z]+", w)]
 
 
-def _filter_runs(clean: Column, stop: list[str]) -> Column:
-    runs = F.split(clean, _LETTER_RUNS, -1)
-    kept = F.transform(runs, lambda r: F.when(r.isin(stop), F.lit("")).otherwise(r))
-    return trim_whitespace(F.array_join(kept, ""))
+def in_words(variable: str, words: list[str]) -> str:
+    """SQL test that ``variable`` equals one of ``words``.
+
+    Each word is written as hex-decoded bytes, so any character is safe whatever
+    the parser settings; the optimizer folds the list into one hash set. Built as
+    one SQL expression, a list of thousands of words costs one call to the JVM.
+    """
+    if not words:
+        return "false"
+    items = ", ".join(f"CAST(unhex('{w.encode('utf-8').hex()}') AS STRING)" for w in words)
+    return f"({variable} IN ({items}))"
+
+
+def _filter_runs(df: DataFrame, text: str, out: str, stop: list[str]) -> DataFrame:
+    runs = df.withColumn("_runs", F.split(F.col(text), _LETTER_RUNS, -1))
+    kept = F.expr(f"array_join(transform(_runs, r -> IF({in_words('r', stop)}, '', r)), '')")
+    return runs.withColumn(out, trim_whitespace(kept)).drop("_runs")
 
 
 def remove_stop_words(
@@ -44,7 +57,7 @@ def remove_stop_words(
 ) -> DataFrame:
     """Add ``out``: ``text`` with stop words deleted and the result trimmed."""
     if lex.literals is not None:
-        return df.withColumn(out, _filter_runs(F.col(text), _stop_letter_words(lex)))
+        return _filter_runs(df, text, out, _stop_letter_words(lex))
     stop = (
         lex.table("stop")
         .where(F.col("word").rlike("^[a-z]+$"))
@@ -65,8 +78,8 @@ def remove_stop_words(
     return df.join(rebuilt, key).select(*df.columns, out)
 
 
-def _count_hits(tokens: Column, words: list[str]) -> Column:
-    return F.size(F.filter(tokens, lambda t: t.isin(words))).cast("bigint")
+def _count_hits(words: list[str]) -> Column:
+    return F.expr(f"CAST(size(filter(_tokens, t -> {in_words('t', words)})) AS BIGINT)")
 
 
 def count_lexicon_hits(
@@ -75,11 +88,12 @@ def count_lexicon_hits(
     """Add ``n, p, q`` for the tokens of ``text`` (cut at single spaces)."""
     tokens = space_split(F.col(text))
     if lex.literals is not None:
-        return df.select(
-            "*",
-            F.size(tokens).cast("bigint").alias("n"),
-            _count_hits(tokens, lex.literals["positive"]).alias("p"),
-            _count_hits(tokens, lex.literals["negative"]).alias("q"),
+        with_tokens = df.withColumn("_tokens", tokens)
+        return with_tokens.select(
+            *df.columns,
+            F.size("_tokens").cast("bigint").alias("n"),
+            _count_hits(lex.literals["positive"]).alias("p"),
+            _count_hits(lex.literals["negative"]).alias("q"),
         )
     flags = (
         lex.words.where(F.col("list_name").isin("positive", "negative"))
@@ -126,7 +140,7 @@ def score_texts(df: DataFrame, lex: Lexicon, key: str, text: str = "clean_text")
 def subtract_stop_tokens(tokens: DataFrame, lex: Lexicon) -> DataFrame:
     """Drop token rows equal to any stop entry (exact match, repeats of others kept)."""
     if lex.literals is not None:
-        return tokens.where(~F.col("token").isin(lex.literals["stop"]))
+        return tokens.where(F.expr(f"NOT {in_words('token', lex.literals['stop'])}"))
     stop = lex.table("stop").select(F.col("word").alias("token"))
     return tokens.join(stop, "token", "left_anti").select(*tokens.columns)
 
