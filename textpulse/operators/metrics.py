@@ -1,7 +1,9 @@
 """Evaluation of ``(label, prediction)`` rows: confusion counts, per-label F1, accuracy.
 
-Everything is derived from one confusion table, which has at most C x C rows for C
-label values, so a single pass over the predictions feeds all metrics.
+Per-label counts come from one aggregation: every row adds a true positive or a
+false negative to its label and, when wrong, a false positive to its prediction.
+One pass over the predictions therefore feeds all metrics, with map-side partial
+sums and a result of one row per label value.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ def confusion_counts(preds: DataFrame) -> DataFrame:
 
 def label_f1(preds: DataFrame) -> DataFrame:
     """Per true label: ``label, f1`` with f1 = 2tp / (2tp + fp + fn), 0 when undefined."""
-    return _f1_table(confusion_counts(preds)).select("label", "f1")
+    return _f1_table(preds).select("label", "f1")
 
 
 def accuracy_counts(preds: DataFrame) -> DataFrame:
@@ -30,8 +32,7 @@ def accuracy_counts(preds: DataFrame) -> DataFrame:
 
 def evaluation(preds: DataFrame) -> DataFrame:
     """Per true label: ``label, f1, correct, total`` (the last two repeated on every row)."""
-    conf = confusion_counts(preds)
-    table = _f1_table(conf)
+    table = _f1_table(preds)
     everything = Window.partitionBy()
     return table.select(
         "label",
@@ -41,16 +42,29 @@ def evaluation(preds: DataFrame) -> DataFrame:
     )
 
 
-def _f1_table(conf: DataFrame) -> DataFrame:
+def _f1_table(preds: DataFrame) -> DataFrame:
     hit = F.col("label") == F.col("prediction")
-    by_label = conf.groupBy("label").agg(
-        F.sum(F.when(hit, F.col("n")).otherwise(0)).alias("tp"),
-        F.sum(F.when(~hit, F.col("n")).otherwise(0)).alias("fn"),
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    contributions = F.array(
+        F.struct(
+            F.col("label").alias("k"),
+            F.when(hit, one).otherwise(zero).alias("tp"),
+            F.when(hit, zero).otherwise(one).alias("fn"),
+            zero.alias("fp"),
+        ),
+        F.struct(
+            F.col("prediction").alias("k"),
+            zero.alias("tp"),
+            zero.alias("fn"),
+            F.when(hit, zero).otherwise(one).alias("fp"),
+        ),
     )
-    by_prediction = (
-        conf.where(~hit).groupBy(F.col("prediction").alias("label")).agg(F.sum("n").alias("fp"))
+    counts = (
+        preds.select(F.explode(contributions).alias("c"))
+        .groupBy(F.col("c.k").alias("label"))
+        .agg(F.sum("c.tp").alias("tp"), F.sum("c.fn").alias("fn"), F.sum("c.fp").alias("fp"))
+        .where((F.col("tp") + F.col("fn")) > 0)
     )
-    joined = by_label.join(by_prediction, "label", "left").fillna(0, ["fp"])
     denom = 2 * F.col("tp") + F.col("fp") + F.col("fn")
     f1 = F.when(denom == 0, F.lit(0.0)).otherwise(2 * F.col("tp") / denom)
-    return joined.select("label", "tp", "fp", "fn", f1.cast("double").alias("f1"))
+    return counts.select("label", "tp", "fp", "fn", f1.cast("double").alias("f1"))

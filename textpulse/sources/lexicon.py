@@ -62,14 +62,21 @@ def list_sizes(entries: DataFrame) -> dict[str, int]:
 
 
 def load_lexicon(entries: DataFrame, literal_limit: int = LITERAL_LIMIT) -> Lexicon:
-    """Validate the three lists and prepare them for matching."""
-    sizes = list_sizes(entries)
+    """Validate the three lists and prepare them for matching.
+
+    One job collects at most ``literal_limit + 1`` distinct entries: when they all
+    fit, they are the literals and give the sizes; otherwise the sizes come from an
+    aggregate and matching uses the word tables.
+    """
     words = entries.where(F.col("list_name").isin(*LIST_NAMES)).select("list_name", "word").distinct()
-    literals = None
-    if sum(sizes.values()) <= literal_limit:
-        literals = {name: [] for name in LIST_NAMES}
-        for row in words.collect():
-            literals[row["list_name"]].append(row["word"])
-        for name in LIST_NAMES:
-            literals[name].sort()
-    return Lexicon(words=words, sizes=sizes, literals=literals)
+    rows = words.limit(literal_limit + 1).collect()
+    if len(rows) > literal_limit:
+        return Lexicon(words=words, sizes=list_sizes(entries), literals=None)
+    literals: dict[str, list[str]] = {name: [] for name in LIST_NAMES}
+    for row in rows:
+        literals[row["list_name"]].append(row["word"])
+    missing = [name for name in LIST_NAMES if not literals[name]]
+    if missing:
+        raise MissingWordListError(f"word lists missing or empty: {', '.join(missing)}")
+    sizes = {name: len(literals[name]) for name in LIST_NAMES}
+    return Lexicon(words=words, sizes=sizes, literals={k: sorted(v) for k, v in literals.items()})
