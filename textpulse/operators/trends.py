@@ -235,16 +235,18 @@ def report_lines(merged: DataFrame) -> DataFrame:
     """Text lines of the trend report: ``window_end, line_no, line``.
 
     Line 0 of each window is a header with its topic total; then one
-    ``<label> (<n> tweets)`` line per merged group in rank order.
+    ``<label> (<n> tweets)`` line per merged group in rank order. Every merged row
+    yields its own line, and the rank-1 row also the header, in one pass.
     """
-    headers = merged.where(F.col("rank") == 1).select(
-        "window_end",
+    header = F.struct(
         F.lit(0).alias("line_no"),
         F.format_string("Popular topics out of %d total topics received:", "topics").alias("line"),
     )
-    groups = merged.select(
-        "window_end",
+    group = F.struct(
         F.col("rank").alias("line_no"),
         F.format_string("%s (%d tweets)", "label", "n").alias("line"),
     )
-    return headers.unionByName(groups)
+    lines = F.when(F.col("rank") == 1, F.array(header, group)).otherwise(F.array(group))
+    return merged.select("window_end", F.explode(lines).alias("l")).select(
+        "window_end", F.col("l.line_no").alias("line_no"), F.col("l.line").alias("line")
+    )
