@@ -149,3 +149,14 @@ def test_word_vectors_cover_frequent_words(spark, sf_small):
     assert {r["word"] for r in vectors.collect()} == {r["w"] for r in words.collect()}
     first = vectors.first()["vector"]
     assert len(first) == 100 and all(math.isfinite(v) for v in first)
+
+
+def test_jobs_replace_outputs_only_when_asked(spark, sf_small):
+    lines = f"{sf_small}/labelled_lines.parquet"
+    out = run_dir(spark, "test_rerun")
+    settings = model_plans.NaiveBayesSettings(ngrams=True, drop_tail=True)
+    first = {tuple(r) for r in model_plans.naive_bayes_job(spark, lines, out, settings, save_model=False).collect()}
+    with pytest.raises(Exception):
+        model_plans.naive_bayes_job(spark, lines, out, settings, save_model=False)
+    again = model_plans.naive_bayes_job(spark, lines, out, settings, save_model=False, overwrite=True)
+    assert {tuple(r) for r in again.collect()} == first

@@ -32,6 +32,7 @@ class NaiveBayesSettings:
     width: int = features.WIDTH
     idf: bool = True
     ngrams: bool = False
+    drop_tail: bool = False
     train_below: int = 6000
     seed: int = 11
     min_doc_freq: int = features.MIN_DOC_FREQ
@@ -55,13 +56,25 @@ class ForestSettings:
     train_below: int = 6000
 
 
+def _mode(overwrite: bool) -> str:
+    return "overwrite" if overwrite else "errorifexists"
+
+
 def split_corpus(
-    spark: SparkSession, lines_path: str, output_dir: str, train_below: int, seed: int
+    spark: SparkSession,
+    lines_path: str,
+    output_dir: str,
+    train_below: int,
+    seed: int,
+    overwrite: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse, write rejects to ``output_dir/rejects``, and split into ``(train, test)``."""
+    """Parse, write rejects to ``output_dir/rejects``, and split into ``(train, test)``.
+
+    Existing outputs are replaced only with ``overwrite``; otherwise writing fails.
+    """
     lines = spark.read.schema(LABELLED_LINES).parquet(lines_path)
     accepted, rejects = parse_corpus(lines)
-    rejects.write.mode("overwrite").parquet(f"{output_dir}/rejects")
+    rejects.write.mode(_mode(overwrite)).parquet(f"{output_dir}/rejects")
     data = with_split(accepted, seed=seed).withColumn(
         "train", F.col("bucket") < train_below
     )
@@ -71,7 +84,8 @@ def split_corpus(
 def _with_terms(df: DataFrame, settings: NaiveBayesSettings) -> DataFrame:
     if not settings.ngrams:
         return df
-    return df.withColumn("terms", word_ngrams(space_split(F.col("text"))))
+    grams = word_ngrams(space_split(F.col("text")), drop_tail=settings.drop_tail)
+    return df.withColumn("terms", grams)
 
 
 def fit_naive_bayes(train: DataFrame, settings: NaiveBayesSettings) -> PipelineModel:
@@ -101,16 +115,19 @@ def naive_bayes_job(
     """Train and evaluate a Naive Bayes text classifier; returns ``label, f1, correct, total``.
 
     Writes ``rejects``, ``model`` (the whole pipeline, when ``save_model``),
-    ``predictions`` and ``metrics`` under ``output_dir``.
+    ``predictions`` and ``metrics`` under ``output_dir``; outputs of an earlier run
+    are replaced only with ``overwrite``.
     """
-    train, test = split_corpus(spark, lines_path, output_dir, settings.train_below, settings.seed)
+    train, test = split_corpus(
+        spark, lines_path, output_dir, settings.train_below, settings.seed, overwrite
+    )
     model = fit_naive_bayes(train, settings)
     if save_model:
         save(model, f"{output_dir}/model", overwrite)
     preds = models.predictions(model, _with_terms(test, settings), ["line_id", "label"])
-    preds.write.mode("overwrite").parquet(f"{output_dir}/predictions")
+    preds.write.mode(_mode(overwrite)).parquet(f"{output_dir}/predictions")
     stored = spark.read.parquet(f"{output_dir}/predictions")
-    metrics.evaluation(stored).write.mode("overwrite").parquet(f"{output_dir}/metrics")
+    metrics.evaluation(stored).write.mode(_mode(overwrite)).parquet(f"{output_dir}/metrics")
     return spark.read.parquet(f"{output_dir}/metrics")
 
 
@@ -119,9 +136,16 @@ def forest_job(
     lines_path: str,
     output_dir: str,
     settings: ForestSettings = ForestSettings(),
+    overwrite: bool = False,
 ) -> DataFrame:
-    """Train a forest regressor on TF-IDF and evaluate it as a 0/1 classifier."""
-    train, test = split_corpus(spark, lines_path, output_dir, settings.train_below, settings.seed)
+    """Train a forest regressor on TF-IDF and evaluate it as a 0/1 classifier.
+
+    Writes ``rejects``, ``scores`` and ``metrics`` under ``output_dir``; outputs of
+    an earlier run are replaced only with ``overwrite``.
+    """
+    train, test = split_corpus(
+        spark, lines_path, output_dir, settings.train_below, settings.seed, overwrite
+    )
     rows = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = models.fit_forest(
@@ -135,9 +159,9 @@ def forest_job(
         "score",
         F.when(F.col("score") >= 0.5, 1.0).otherwise(0.0).alias("prediction"),
     )
-    scored.write.mode("overwrite").parquet(f"{output_dir}/scores")
+    scored.write.mode(_mode(overwrite)).parquet(f"{output_dir}/scores")
     stored = spark.read.parquet(f"{output_dir}/scores")
-    metrics.evaluation(stored).write.mode("overwrite").parquet(f"{output_dir}/metrics")
+    metrics.evaluation(stored).write.mode(_mode(overwrite)).parquet(f"{output_dir}/metrics")
     return spark.read.parquet(f"{output_dir}/metrics")
 
 
