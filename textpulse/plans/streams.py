@@ -17,7 +17,7 @@ from textpulse.plans.sentiment import CLEANED, KEYWORDS, LEXICON, scored_sql
 from textpulse.session import run_dir
 from textpulse.sources import posts as post_tables
 from textpulse.sources.posts import read_merged
-from textpulse.sources.tables import FEED_POSTS, read_table, table_path
+from textpulse.sources.tables import FEED_POSTS, table_path
 from textpulse.streaming import jobs
 from textpulse.streaming.common import StreamSettings, finish, read_batch_folders
 
@@ -54,8 +54,7 @@ SELECT post_id, ts AT TIME ZONE 'UTC' AS ts, received_ts AT TIME ZONE 'UTC' AS r
 def posts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert hourly landing batches into the posts table by post id, in order."""
     out, _ = _run(spark, "posts_merge")
-    feed = read_table(spark, tables_dir, "feed_posts")
-    return post_tables.merge_hourly_batches(spark, feed, out)
+    return post_tables.merge_hourly_batches(spark, table_path(tables_dir, "feed_posts"), out)
 
 
 POST_INGEST_STREAM_SQL = POSTS_MERGE_SQL

@@ -143,16 +143,22 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path
     return merge_once(spark, batch, batch_id, table_path)
 
 
-def merge_hourly_batches(spark: SparkSession, feed: DataFrame, table_path: str) -> DataFrame:
-    """Merge the feed into the posts table one UTC landing hour at a time, in order.
+def merge_hourly_batches(spark: SparkSession, feed_path: str, table_path: str) -> DataFrame:
+    """Merge the landed feed into the posts table one UTC landing hour at a time, in order.
 
-    The loop runs one job per landing hour; only the list of hours reaches the
+    Each hour is selected with a range predicate on ``received_ts`` that Parquet
+    pushes down; rows are stored in landing order, so row-group statistics skip
+    most of the feed for every hour. Only the list of hour numbers reaches the
     driver. Returns the posts table after all batches.
     """
-    hourly = feed.withColumn("_batch", F.floor(F.unix_seconds(F.col("received_ts")) / 3600))
-    hours = sorted(r["_batch"] for r in hourly.select("_batch").distinct().collect())
+    feed = spark.read.schema(FEED_POSTS).parquet(feed_path)
+    hour_no = F.floor(F.unix_seconds(F.col("received_ts")) / 3600)
+    hours = sorted(r[0] for r in feed.select(hour_no.alias("h")).distinct().collect())
     for hour in hours:
-        merge_batch(spark, hourly.where(F.col("_batch") == hour).drop("_batch"), hour, table_path)
+        start = F.timestamp_seconds(F.lit(hour * 3600))
+        end = F.timestamp_seconds(F.lit((hour + 1) * 3600))
+        batch = feed.where((F.col("received_ts") >= start) & (F.col("received_ts") < end))
+        merge_batch(spark, batch, hour, table_path)
     return read_posts_table(spark, table_path)
 
 
