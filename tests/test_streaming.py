@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import utc, write_tables
+from conftest import utc
 from textpulse.operators import trends
 from textpulse.plans import models as model_plans
 from textpulse.plans import streams as stream_plans

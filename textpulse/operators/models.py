@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.operators.features import MIN_DOC_FREQ, WIDTH
+from textpulse.sources.tables import FEW_PARTITIONS
 
 MAX_CLASSES = 1000
 FOREST_WIDTH = 1 << 20
@@ -38,12 +39,13 @@ def spread(rows: DataFrame, key: str = "line_id") -> DataFrame:
     """Training rows spread over at least the default parallelism, deterministically.
 
     Estimators train one task per partition; a corpus read from a few large files
-    would otherwise train in a few tasks. Rows are hash-partitioned on ``key`` and
-    sorted within partitions, so seeded estimators see the same rows in the same
-    order on every run.
+    would otherwise train in a few tasks. Only inputs of fewer than
+    ``min(default parallelism, FEW_PARTITIONS)`` partitions are spread. Rows are
+    hash-partitioned on ``key`` and sorted within partitions, so seeded estimators
+    see the same rows in the same order on every run.
     """
     wanted = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= wanted:
+    if rows.rdd.getNumPartitions() >= min(wanted, FEW_PARTITIONS):
         return rows
     return rows.repartition(wanted, key).sortWithinPartitions(key)
 

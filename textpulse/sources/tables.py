@@ -74,9 +74,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return parallel(df)
 
 
+FEW_PARTITIONS = 64
+
+
 def parallel(df: DataFrame) -> DataFrame:
-    """``df`` with at least the default parallelism of partitions."""
+    """``df`` spread over the default parallelism when it was read in very few pieces.
+
+    Only scans of fewer than ``min(default parallelism, FEW_PARTITIONS)`` splits
+    are repartitioned, so the extra shuffle never exceeds a few dozen file splits;
+    large tables keep their scan partitioning.
+    """
     wanted = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    if df.rdd.getNumPartitions() >= min(wanted, FEW_PARTITIONS):
         return df
     return df.repartition(wanted)
