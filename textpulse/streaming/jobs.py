@@ -85,11 +85,20 @@ def ingest_stream(
 
 
 def closed_window_counts(spark: SparkSession, input_dir: str, settings: StreamSettings) -> DataFrame:
-    """English hashtag counts per sliding 10-minute window, emitted once closed."""
+    """English hashtag counts per sliding 10-minute window, emitted once closed.
+
+    Occurrences are counted per 10-second pane first; only the pane counts are
+    spread over the 60 windows that contain each pane (chained append-mode
+    aggregations), so window state grows with distinct tags per pane, not with
+    occurrences.
+    """
     posts = english(watermarked_posts(read_posts(spark, input_dir, settings), settings))
     tags = trends.post_tags(posts, ["ts"])
-    window = F.window("ts", trends.WINDOW, trends.PANE)
-    counts = tags.groupBy(window.alias("w"), "tag").agg(F.count(F.lit(1)).alias("n"))
+    panes = tags.groupBy(F.window("ts", trends.PANE).alias("p"), "tag").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    window = F.window(F.window_time("p"), trends.WINDOW, trends.PANE)
+    counts = panes.groupBy(window.alias("w"), "tag").agg(F.sum("n").alias("n"))
     return counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n"
     )
