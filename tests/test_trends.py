@@ -139,3 +139,29 @@ def test_tag_pairs_count_each_post_once(spark):
     )
     pairs = {(r["tag_a"], r["tag_b"]): r["posts"] for r in plans.tag_cooccurrence(spark, folder).collect()}
     assert pairs == {("#aaaa", "#bbbb"): 2, ("#aaaa", "#cccc"): 1, ("#bbbb", "#cccc"): 1}
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_sketch_estimates_stay_within_their_bounds(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    exact = {r["tag"]: r["n"] for r in plans.tag_counts(spark, tables).collect()}
+    total = sum(exact.values())
+    estimates = [(r["tag"], r["n_est"]) for r in plans.approx_tag_counts(spark, tables).collect()]
+    assert len({t for t, _ in estimates}) == len(estimates)
+    listed = dict(estimates)
+    assert all(t in listed for t, n in exact.items() if n >= total / 1000)
+    assert all(abs(n_est - exact[t]) <= total / 10000 for t, n_est in listed.items())
+
+    def within(pairs):
+        rel = [abs(est - true) / true for true, est in pairs]
+        assert all(est == true for true, est in pairs if true <= 20)
+        assert max(rel) <= 0.15 and sum(r <= 0.05 for r in rel) >= 0.95 * len(rel)
+
+    topics = {r["window_start"]: r["topics"] for r in plans.topic_totals(spark, tables).collect()}
+    approx = {r["window_start"]: r["topics_est"] for r in plans.approx_topic_totals(spark, tables).collect()}
+    assert approx.keys() == topics.keys()
+    within([(topics[k], approx[k]) for k in topics])
+    authors = {r["tag"]: r["authors"] for r in plans.tag_authors(spark, tables).collect()}
+    approx_authors = {r["tag"]: r["authors_est"] for r in plans.approx_tag_authors(spark, tables).collect()}
+    assert approx_authors.keys() == authors.keys()
+    within([(authors[k], approx_authors[k]) for k in authors])
