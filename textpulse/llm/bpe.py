@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textpulse.llm.encoding import BYTE_LETTERS, Memo, WordwiseEncoder, texts_of
+from textpulse.llm.encoding import BYTE_LETTERS, Memo, WordwiseEncoder
+from textpulse.llm.words import texts_of
 
 #: How the byte-level vocabulary splits text into words before merging.
 WORD_PATTERN = regex.compile(

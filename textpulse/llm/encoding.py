@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from textpulse.llm.words import texts_of
+
 CHUNKS = re.compile(r" (?=\S)")
+MORE_SPACE = re.compile(r" (?:\s|$)")
 # Latin letters; and ASCII signs and digits but for the apostrophe, which starts contractions.
 LETTERS = r"[A-Za-zÀ-ÖØ-öø-ɏ]++"
 SIGNS = r"[!-&(-@\[-`{-~]++"
 PLAIN_CHUNK = re.compile(rf" ?(?:{LETTERS}|{SIGNS})(?:\n?(?:{LETTERS}|{SIGNS}))*\n?")
 PARTS = re.compile(rf" ?{LETTERS}| ?{SIGNS}|\n")
 
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 LONGEST_REMEMBERED = 40
 
 
@@ -74,18 +77,22 @@ class WordwiseEncoder:
 
     def __init__(self, encode_part: Callable[[str], bytes]):
         self.encode_part = encode_part
-        self.parts = Memo(encode_part)
+        self.parts = Memo(encode_part, 50_000)
         self.first = Memo(self.encode_chunk, 10_000)
-        self.later = Memo(lambda chunk: self.encode_chunk(" " + chunk))
+        self.spaced = Memo(lambda chunk: self.encode_chunk(" " + chunk))  # keys lack their space
 
     def encode_chunk(self, chunk: str) -> bytes:
-        if PLAIN_CHUNK.fullmatch(chunk):
-            return b"".join(map(self.parts.__getitem__, PARTS.findall(chunk)))
-        return self.encode_part(chunk)
+        if chunk[1:].isalpha() or not PLAIN_CHUNK.fullmatch(chunk):
+            return self.encode_part(chunk)
+        first, *others = PARTS.findall(chunk)
+        if not others:
+            return self.encode_part(first)
+        start = self.spaced[first[1:]] if first[0] == " " else self.parts[first]
+        return start + b"".join(map(self.parts.__getitem__, others))
 
     def encode(self, text: str) -> bytes:
-        first, *later = CHUNKS.split(text)
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        first, *spaced = CHUNKS.split(text) if MORE_SPACE.search(text) else text.split(" ")
+        return self.first[first] + b"".join(map(self.spaced.__getitem__, spaced))
 
 
 class LibraryEncoder(WordwiseEncoder):
@@ -115,7 +122,7 @@ class LibraryEncoder(WordwiseEncoder):
     def encode_word(self, part: str) -> bytes:
         """Ids of a part; words of Latin-1 letters go straight to the library's model."""
         word = part.removeprefix(" ")
-        if not (word.isalpha() and max(word) <= "ÿ"):
+        if not (word.isalpha() and (word.isascii() or max(word) <= "ÿ")):
             return self.encode_whole(part)
         form = word.lower() if self.lower else word
         if not form.isascii():
@@ -138,13 +145,6 @@ def library_encoder(path: str) -> LibraryEncoder:
     return LibraryEncoder(path)
 
 
-def texts_of(column: pa.Array) -> Iterator[str]:
-    """The texts of an Arrow column one by one; null is the empty text."""
-    for start in range(0, len(column), 500):
-        for text in column.slice(start, 500).to_pylist():
-            yield text or ""
-
-
 def cut_into_pieces(docs: DataFrame, path: str, capacity: int, end_id: int, text: str = "text") -> DataFrame:
     """Encode every text, end it with ``end_id`` and cut it into pieces of ``capacity`` ids.
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textpulse.llm.encoding import library_encoder, texts_of
+from textpulse.llm.encoding import library_encoder
+from textpulse.llm.words import texts_of
 
 SCHEMA = "doc_id long, part int, part_start long, n_tokens long, tokens array<int>"
 ROW_GROUP_BYTES = 64 << 20
