@@ -65,11 +65,28 @@ F5 = [
 ]
 
 
+def test_texts_of_only_spaces_have_no_features(spark):
+    folder = lines_table(spark, [*F5, "6,0,   "])
+    for query in (corpus_plans.hashed_tf, corpus_plans.tfidf):
+        assert {r["line_id"] for r in query(spark, folder).collect()} == {0, 1, 2, 3, 4}
+    assert corpus_plans.idf_weights(spark, folder).count() == features.WIDTH
+    assert model_plans.nb_model_params(spark, folder).count() > 0
+
+
+def test_training_rows_are_dealt_alike_on_every_cluster(spark):
+    rows = spark.range(100, numPartitions=3).withColumnRenamed("id", "line_id")
+    dealt = [
+        [r["line_id"] for r in models.spread(df, 5).where(F.spark_partition_id() == 2).collect()]
+        for df in (rows, rows.repartition(7))
+    ]
+    assert dealt[0] == dealt[1] and models.spread(rows, 5).rdd.getNumPartitions() == 5
+
+
 def test_naive_bayes_predicts_by_prior_and_likelihood(spark):
     folder = lines_table(spark, F5)
     train = parse_corpus(spark.read.parquet(f"{folder}/labelled_lines.parquet"))[0]
     model = models.fit_naive_bayes(train, idf=False)
-    new = spark.createDataFrame([(1, "happy so hapy"), (2, "sad unhappy sad"), (3, "unknown")], "id long, text string")
+    new = spark.createDataFrame([(1, "happy walk"), (2, "bad rain bad"), (3, "umbrella")], "id long, text string")
     got = {r["id"]: r["prediction"] for r in models.predictions(model, new, ["id"]).collect()}
     assert got == {1: 1.0, 2: 0.0, 3: 1.0}
 

@@ -118,6 +118,9 @@ def test_join_plan_equals_per_row_plan(spark, sf_small):
         ("c++x", []),
         ("x+c++!", ["c++"]),
         ("xc++", []),
+        ("pixoraı", ["pixora"]),
+        ("İpixora", ["pixora"]),
+        ("pixoraſ", ["pixora"]),
         (None, []),
     ],
 )
@@ -128,18 +131,6 @@ def test_keyword_matching_is_whole_word_and_case_blind(spark, text, hits):
     assert sorted(got) == sorted(hits)
 
 
-def test_piece_join_equals_patterns(spark, sf_small):
-    feed = first_deliveries(spark.read.parquet(f"{sf_small}/feed_posts.parquet"), ["text"])
-    # Invented keyword list mixing plain words, punctuation and a leading symbol.
-    words = spark.createDataFrame(
-        [("pixora",), ("c++",), ("pix.one",), ("nuvolink",), ("skyfon",), ("+1",), ("good",)], "keyword string"
-    )
-    a = kw.keyword_mentions(feed, words).select("post_id", "keyword")
-    b = kw._piece_join_mentions(feed, words, "post_id")
-    assert a.count() > 0
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
 def test_dead_entries(spark):
     folder = write_tables(
         spark, lexicon_entries=lexicon_rows(positive=["good", "Best", "best", "", "co.", "x\ty"])

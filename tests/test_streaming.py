@@ -124,3 +124,37 @@ def test_posts_merge_skips_batches_already_merged(spark):
     assert merge_batch(spark, again, 2, table)
     got = {r["post_id"]: r["text"] for r in read_posts_table(spark, table).collect()}
     assert got == {1: "#a", 2: "#b", 3: "#c"}
+
+
+def test_posts_exactly_on_the_watermark_count(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    base = run_dir(spark, "test_watermark")
+    settings = StreamSettings(available_now=True)
+    land(spark, landing, [post(1, 20, "#first")])
+    finish(jobs.sliding_counts_stream(spark, landing, f"{base}/out", f"{base}/cp", settings))
+    just_behind = 10 - 1 / 60_000  # one millisecond
+    land(spark, landing, [post(2, 10, "#onmark"), post(3, just_behind, "#behind"), post(4, 60, "#last")])
+    finish(jobs.sliding_counts_stream(spark, landing, f"{base}/out", f"{base}/cp", settings))
+    counts = spark.read.parquet(f"{base}/out").groupBy("tag").count().collect()
+    assert {r["tag"]: r["count"] for r in counts} == {"#first": 60, "#onmark": 60}
+
+
+def test_batches_merged_out_of_order_add_a_post_once(spark):
+    from textpulse.sources.posts import merge_batch, read_posts_table
+
+    table = run_dir(spark, "test_order")
+    batches = {6: [post(1, 0, "#one"), post(2, 1, "#two")], 5: [post(1, 0, "#one"), post(3, 2, "#three")]}
+    for number, rows in batches.items():
+        assert merge_batch(spark, spark.createDataFrame(rows, FEED_POSTS), number, table)
+    assert sorted(r["post_id"] for r in read_posts_table(spark, table).collect()) == [1, 2, 3]
+
+
+def test_landing_posts_twice_gives_the_same_table(spark, sf_small):
+    from textpulse.sources.posts import ingest_posts
+
+    table = run_dir(spark, "test_landing")
+    first = ingest_posts(spark, f"{sf_small}/feed_posts.parquet", table).toPandas()
+    again = ingest_posts(spark, f"{sf_small}/feed_posts.parquet", table).toPandas()
+    assert len(first) and first.sort_values("post_id", ignore_index=True).equals(
+        again.sort_values("post_id", ignore_index=True)
+    )

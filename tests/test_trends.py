@@ -83,7 +83,7 @@ def test_merge_of_a_shorter_top_list(spark, tables):
     assert [(r["label"], r["n"]) for r in first] == [("#2016/#1234", 2), ("#love", 2)]
     codes = trends.group_by_code(sliding, ["window_start", "window_end"])
     row = codes.where((F.col("window_end") == utc("2024-01-01 00:00:20")) & (F.col("code") == "L100")).first()
-    assert (row["n"], row["n_spellings"], row["label"]) == (4, 3, "#love/#Love/#luv")
+    assert (row["n"], row["n_spellings"], row["label"]) == (4, 3, "#love")
 
 
 def test_report_lines(spark, tables):

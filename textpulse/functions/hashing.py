@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPARSE_JSON = (
-    "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-)
-
 
 def split_bucket(doc_id: Column, seed: int = 11, modulus: int = 10_000) -> Column:
     """Bucket in [0, modulus) from the first 8 hex digits of md5('<seed>:<doc_id>').
@@ -23,14 +19,10 @@ def split_bucket(doc_id: Column, seed: int = 11, modulus: int = 10_000) -> Colum
 def sparse_entries(vector: Column) -> Column:
     """``array<struct<bucket:int, value:double>>`` of the non-zero entries of an ML vector.
 
-    The vector's own SQL form is read through JSON, which keeps the work in the JVM
-    and never densifies the vector (a 2^20-wide dense array per row would not fit).
+    Empty for a vector without entries. The vector is never made dense.
     """
-    parsed = F.from_json(F.to_json(F.struct(vector.alias("v"))), _SPARSE_JSON)["v"]
+    fields = F.unwrap_udt(vector)
     return F.transform(
-        F.sequence(F.lit(0), F.size(parsed["indices"]) - 1),
-        lambda i: F.struct(
-            F.element_at(parsed["indices"], i + 1).alias("bucket"),
-            F.element_at(parsed["values"], i + 1).alias("value"),
-        ),
+        F.arrays_zip(fields["indices"], fields["values"]),
+        lambda entry: F.struct(entry["indices"].alias("bucket"), entry["values"].alias("value")),
     )

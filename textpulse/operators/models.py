@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.operators.features import MIN_DOC_FREQ, WIDTH
-from textpulse.sources.tables import FEW_PARTITIONS
 
+#: Training fails with more distinct labels than this: they are then not classes.
 MAX_CLASSES = 1000
+#: Partitions of training rows unless a job sets its own number.
+TRAINING_PARTITIONS = 16
 FOREST_WIDTH = 1 << 20
 SEED = 11
 
@@ -35,19 +37,14 @@ TOKENISE = (
 )
 
 
-def spread(rows: DataFrame, key: str = "line_id") -> DataFrame:
-    """Training rows spread over at least the default parallelism, deterministically.
+def spread(rows: DataFrame, partitions: int, key: str = "line_id") -> DataFrame:
+    """Training rows in ``partitions`` partitions, the same on every run and cluster.
 
-    Estimators train one task per partition; a corpus read from a few large files
-    would otherwise train in a few tasks. Only inputs of fewer than
-    ``min(default parallelism, FEW_PARTITIONS)`` partitions are spread. Rows are
-    hash-partitioned on ``key`` and sorted within partitions, so seeded estimators
-    see the same rows in the same order on every run.
+    Estimators train one task per partition and draw random numbers by partition. Rows
+    are hash-partitioned on ``key`` and sorted, so a seed gives the same model wherever
+    it is trained. Large corpora need more partitions.
     """
-    wanted = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= min(wanted, FEW_PARTITIONS):
-        return rows
-    return rows.repartition(wanted, key).sortWithinPartitions(key)
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
 class TooManyClassesError(ValueError):
@@ -113,10 +110,10 @@ def naive_bayes_pipeline(
     return Pipeline(stages=stages)
 
 
-def fit_naive_bayes(train: DataFrame, **settings) -> PipelineModel:
+def fit_naive_bayes(train: DataFrame, partitions: int = TRAINING_PARTITIONS, **settings) -> PipelineModel:
     """Fit the Naive Bayes pipeline on training rows holding ``text`` (or terms) and ``label``."""
     classes = training_classes(train)
-    return naive_bayes_pipeline(classes, **settings).fit(with_class_index(spread(train), classes))
+    return naive_bayes_pipeline(classes, **settings).fit(with_class_index(spread(train, partitions), classes))
 
 
 def predictions(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -166,6 +163,7 @@ def fit_forest(
     bins: int = 32,
     seed: int = SEED,
     min_doc_freq: int = MIN_DOC_FREQ,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> PipelineModel:
     """Fit tokenise, hash, IDF and a random-forest regressor on ``text, label`` rows.
 
@@ -180,7 +178,7 @@ def fit_forest(
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width),
             IDF(inputCol="tf", outputCol="tfidf", minDocFreq=min_doc_freq),
         ]
-    ).fit(spread(train))
+    ).fit(spread(train, partitions))
     idf_vector = weighting.stages[-1].idf
     used = [int(i) for i in idf_vector.toArray().nonzero()[0]] or [0]
     forest = Pipeline(
@@ -198,7 +196,7 @@ def fit_forest(
                 seed=seed,
             ),
         ]
-    ).fit(weighting.transform(spread(train)))
+    ).fit(weighting.transform(spread(train, partitions)))
     return PipelineModel(stages=[*weighting.stages, *forest.stages])
 
 
@@ -210,9 +208,13 @@ def word_vectors(
     iterations: int = 1,
     step: float = 0.025,
     seed: int = SEED,
-    partitions: int = 1,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
-    """Skip-gram embeddings of the ``tokens`` arrays: ``word, vector`` as doubles."""
+    """Skip-gram embeddings of the ``tokens`` arrays: ``word, vector`` as doubles.
+
+    Partitions are trained apart and averaged: more of them train faster, fewer give
+    better vectors.
+    """
     model = Word2Vec(
         inputCol="tokens",
         vectorSize=size,

@@ -31,7 +31,6 @@ WINDOW = "10 minutes"
 PANE_SECONDS = 10
 WINDOW_SECONDS = 600
 TOP_K = 10
-LABEL_SPELLINGS = 3
 
 
 def post_tokens(posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,10 +53,14 @@ def post_tags(posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def text_tags(text: Column) -> Column:
+    """The hashtags of one text in order, as an array."""
+    return F.filter(space_split(ascii_clean(text)), is_hashtag)
+
+
 def distinct_post_tags(text: Column) -> Column:
     """The distinct hashtags of one text, sorted, as an array (no shuffle needed)."""
-    tokens = space_split(ascii_clean(text))
-    return F.array_sort(F.array_distinct(F.filter(tokens, is_hashtag)))
+    return F.array_sort(F.array_distinct(text_tags(text)))
 
 
 def tag_counts(tags: DataFrame, keys: Sequence[str] = ("tag",)) -> DataFrame:
@@ -114,27 +117,17 @@ def merge_sound_alikes(top: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return merged.select(*group, F.row_number().over(order).alias("rank"), "label", "n")
 
 
-def group_by_code(
-    counts: DataFrame, group: Sequence[str] = (), spellings: int = LABEL_SPELLINGS
-) -> DataFrame:
+def group_by_code(counts: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Tag counts grouped by Soundex code: ``*group, code, n, n_spellings, label``.
 
-    ``counts`` holds one row per group and tag with its count ``n``. The label joins
-    the ``spellings`` most used tags of the code with '/'. The spellings are ranked
-    by a window over the same keys the aggregate groups on, so both share one
-    shuffle, and only ``spellings`` tags per code are ever collected.
+    ``counts`` holds one row per group and tag with its count ``n``. The label is the
+    code's most used tag, the first in order among equals.
     """
-    keys = [*group, "code"]
     coded = counts.withColumn("code", soundex_code(F.col("tag")))
-    order = Window.partitionBy(*keys).orderBy(F.desc("n"), F.asc("tag"))
-    ranked = coded.withColumn("_rank", F.row_number().over(order))
-    label_part = F.when(F.col("_rank") <= spellings, F.struct("_rank", "tag"))
-    return ranked.groupBy(*keys).agg(
+    return coded.groupBy(*group, "code").agg(
         F.sum("n").alias("n"),
         F.count(F.lit(1)).alias("n_spellings"),
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(label_part)), lambda x: x["tag"]), "/"
-        ).alias("label"),
+        F.min(F.struct((-F.col("n")).alias("less"), "tag"))["tag"].alias("label"),
     )
 
 
@@ -170,10 +163,8 @@ def sliding_counts(
 
     Windows are ``[start, start + window)`` with start a multiple of the pane
     length. Panes are counted first; each pane lies inside exactly
-    ``window / pane`` windows, so the pane counts are spread and summed. Panes and
-    windows are integers until the end. The spread rows are hash-partitioned by
-    window start, which the per-window steps after it (totals, rankings, merging)
-    reuse without another shuffle.
+    ``window / pane`` windows, so the pane counts are spread and summed. Sums are
+    combined before they are shuffled by window and key.
     """
     panes = tags.groupBy(pane_number(F.col(ts), pane_seconds).alias("_pane"), key).agg(
         F.count(F.lit(1)).alias("n")
@@ -181,11 +172,8 @@ def sliding_counts(
     numbers = panes.select(
         F.explode(window_numbers(F.col("_pane"), window_seconds, pane_seconds)).alias("_w"), key, "n"
     )
-    spread = numbers.select(
-        pane_start(F.col("_w"), pane_seconds).alias("window_start"), key, "n"
-    ).repartition("window_start")
-    counts = spread.groupBy("window_start", key).agg(F.sum("n").alias("n"))
-    return counts.select(
+    counts = numbers.groupBy("_w", key).agg(F.sum("n").alias("n"))
+    return counts.withColumn("window_start", pane_start(F.col("_w"), pane_seconds)).select(
         "window_start", window_end(F.col("window_start"), window_seconds).alias("window_end"), key, "n"
     )
 
@@ -206,19 +194,12 @@ def window_top_tags(sliding: DataFrame, k: int = TOP_K) -> DataFrame:
 def window_top_merged(sliding: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per window, the top k tags merged by sound, with the window's topic total.
 
-    Rank and topic total come from one window pass over the window-partitioned
-    counts, so no join is needed.
+    Topics are counted and tags ranked apart: counts combine before the shuffle, and of
+    every task and window only k ranked tags travel.
     """
     group = ["window_start", "window_end"]
-    ordered = Window.partitionBy(*group).orderBy(F.desc("n"), F.asc("tag"))
-    whole = Window.partitionBy(*group)
-    ranked = sliding.select(
-        *group,
-        "tag",
-        "n",
-        F.row_number().over(ordered).alias("rank"),
-        F.count(F.lit(1)).over(whole).alias("topics"),
-    ).where(F.col("rank") <= k)
+    topics = sliding.groupBy(*group).agg(F.count(F.lit(1)).alias("topics"))
+    ranked = top_k_per_group(sliding, group, "tag", k).join(topics, group)
     merged = merge_sound_alikes(ranked, [*group, "topics"])
     return merged.select(*group, "topics", "rank", "label", "n")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textpulse.operators import features
 from textpulse.plans.oracle_sql import space_split_sql
+from textpulse.session import run_dir
 from textpulse.sources.corpus import examples, parse_corpus, with_split
 from textpulse.sources.tables import read_table
 
@@ -45,8 +46,10 @@ CORPUS_PARSE_SQL = f"WITH {PARSED} SELECT line_id, doc_id, label, text FROM acce
 
 
 def corpus_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted corpus lines as ``line_id, doc_id, label, text``."""
-    return corpus(spark, tables_dir)[0]
+    """Accepted corpus lines as ``line_id, doc_id, label, text``; the others go to a rejects table."""
+    accepted, rejects = corpus(spark, tables_dir)
+    rejects.write.parquet(f"{run_dir(spark, 'corpus')}/rejects")
+    return accepted
 
 
 CORPUS_REJECTS_SQL = f"""WITH {PARSED}

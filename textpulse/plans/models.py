@@ -269,8 +269,13 @@ def scored_posts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFra
 
 
 def saved_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classify every post's text with the saved and reloaded TF-IDF Naive Bayes model."""
-    return scored_posts(spark, tables_dir)
+    """Classify every post's text with the saved and reloaded TF-IDF Naive Bayes model.
+
+    The predictions are written and read back.
+    """
+    folder = run_dir(spark, "post_predictions")
+    scored_posts(spark, tables_dir).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def nb_hourly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,17 +299,12 @@ def nb_model_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.naive_bayes_parameters(weights, sizes, features.WIDTH)
 
 
+#: Partitions that the word vectors are trained in; raise it with the corpus.
+WORD_VECTOR_PARTITIONS = 4
+
+
 def word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """100-dimensional skip-gram word vectors of the corpus texts."""
     accepted, _ = parse_corpus(read_table(spark, tables_dir, "labelled_lines"))
     sentences = accepted.select(space_split(F.col("text")).alias("tokens"))
-    return models.word_vectors(sentences, partitions=word_vector_partitions(sentences.count()))
-
-
-def word_vector_partitions(sentences: int, per_partition: int = 200_000, most: int = 256) -> int:
-    """Training partitions for word vectors: one per ``per_partition`` sentences.
-
-    Word2Vec trains partitions independently and averages them, so small corpora
-    keep one partition (best vectors) and large ones spread over many tasks.
-    """
-    return max(1, min(most, sentences // per_partition + 1))
+    return models.word_vectors(sentences, partitions=WORD_VECTOR_PARTITIONS)

@@ -30,16 +30,12 @@ def space_split_sql(text: str) -> str:
 
 
 def coded_labels_sql(counts: str, group: list[str]) -> str:
-    """CTEs ``coded`` and ``labelled``: per group and Soundex code, n, n_spellings and a
-    label of the three most used spellings (ties by tag) joined by '/'."""
+    """CTEs ``coded`` and ``labelled``: per group and Soundex code, n, n_spellings and the
+    most used spelling as label (ties by tag)."""
     keys = ", ".join([*group, "code"])
-    return f"""coded AS (
-  SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY n DESC, tag) AS r
-  FROM (SELECT *, {soundex_sql('tag')} AS code FROM ({counts}))
-),
+    return f"""coded AS (SELECT *, {soundex_sql('tag')} AS code FROM ({counts})),
 labelled AS (
-  SELECT {keys}, sum(n) AS n, count(*) AS n_spellings,
-         string_agg(CASE WHEN r <= 3 THEN tag END, '/' ORDER BY r) AS label
+  SELECT {keys}, sum(n) AS n, count(*) AS n_spellings, first(tag ORDER BY n DESC, tag) AS label
   FROM coded GROUP BY {keys}
 )"""
 

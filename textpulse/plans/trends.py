@@ -205,8 +205,10 @@ SELECT window_end, rank AS line_no, label || ' (' || n || ' tweets)' AS line FRO
 
 
 def trend_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-window trend report as text lines."""
-    return trends.report_lines(window_top_tags_merged(spark, tables_dir))
+    """The per-window trend report as text lines, written to a table and read back."""
+    folder = run_dir(spark, "trend_report")
+    trends.report_lines(window_top_tags_merged(spark, tables_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 COUNT_EXPORT_SQL = f"WITH {TOP_TAGS} SELECT tag, n FROM top_tags"

@@ -4,14 +4,8 @@ A post mentions a keyword when its text contains the keyword, ignoring case, wit
 no ASCII letter, digit or underscore directly before or after it. Characters such as
 '.' and '+' in a keyword match literally.
 
-Two plans, chosen by the measured number of keywords:
-
-* up to ``REGEX_LIMIT`` keywords: one pre-filter pattern (an alternation of all
-  keywords) and one literal pattern per keyword, evaluated inside each row;
-* above it: texts and keywords are both cut into pieces (maximal runs of word
-  characters and single other characters), runs of consecutive text pieces are
-  equi-joined to the keywords, and the boundary rules are checked on the pieces
-  around each hit. This scales with any number of keywords.
+The tracked keywords are a small table kept by hand. They are turned into one pattern that
+rules most texts out, and one pattern per keyword for the texts that are left.
 """
 
 from __future__ import annotations
@@ -21,9 +15,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions.text import trim_whitespace
 
-REGEX_LIMIT = 1000
 _WORD = "A-Za-z0-9_"
-_PIECES = "[a-z0-9_]+|[^a-z0-9_]"
 
 
 def normalised_keywords(tracked: DataFrame) -> DataFrame:
@@ -42,7 +34,7 @@ def _escape(keyword: str) -> str:
 def mention_pattern(keywords: list[str]) -> str:
     """Case-insensitive, word-bounded pattern matching any of ``keywords``."""
     body = "|".join(_escape(k) for k in sorted(keywords, key=lambda k: (-len(k), k)))
-    return f"(?iu)(?<![{_WORD}])(?:{body})(?![{_WORD}])"
+    return f"(?<![{_WORD}])(?iu:{body})(?![{_WORD}])"
 
 
 def mentioned_keywords(text: Column, keywords: list[str]) -> Column:
@@ -57,57 +49,7 @@ def mentioned_keywords(text: Column, keywords: list[str]) -> Column:
     )
 
 
-def _pieces(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_PIECES), 0)
-
-
-def _is_word(piece: Column) -> Column:
-    return piece.rlike("^[a-z0-9_]")
-
-
-def keyword_mentions(posts: DataFrame, keywords: DataFrame, key: str = "post_id") -> DataFrame:
-    """Every post row paired with each keyword it mentions (all post columns kept).
-
-    Uses per-row patterns when the keyword count is at most ``REGEX_LIMIT`` and a
-    piece join otherwise. ``posts`` holds a unique ``key`` and ``text``.
-    """
-    count = keywords.count()
-    if count <= REGEX_LIMIT:
-        words = sorted(r["keyword"] for r in keywords.collect())
-        return posts.select(
-            "*", F.explode(mentioned_keywords(F.col("text"), words)).alias("keyword")
-        )
-    return posts.join(_piece_join_mentions(posts, keywords, key), key)
-
-
-def _piece_join_mentions(posts: DataFrame, keywords: DataFrame, key: str) -> DataFrame:
-    kw_pieces = keywords.select(
-        "keyword", _pieces(F.col("keyword")).alias("kp")
-    ).select(
-        "keyword",
-        F.size("kp").alias("width"),
-        _is_word(F.element_at("kp", 1)).alias("starts_word"),
-        _is_word(F.element_at("kp", -1)).alias("ends_word"),
-    )
-    max_width = kw_pieces.agg(F.max("width")).first()[0] or 0
-    pieces = posts.where(F.col("text").isNotNull()).select(key, _pieces(F.col("text")).alias("tp"))
-    tp = F.col("tp")
-
-    def run_of(width: int):
-        def gram(i):
-            after = F.element_at(tp, F.least(i + width + 1, F.size(tp)))
-            return F.struct(
-                F.lit(width).alias("width"),
-                F.array_join(F.slice(tp, i + 1, width), "").alias("gram"),
-                ((i == 0) | ~_is_word(F.element_at(tp, F.greatest(i, F.lit(1))))).alias("open_before"),
-                ((i + width == F.size(tp)) | ~_is_word(after)).alias("open_after"),
-            )
-
-        return F.transform(F.sequence(F.lit(0), F.size(tp) - width), gram)
-
-    runs = [run_of(width) for width in range(1, max_width + 1)]
-    guarded = [F.when(F.size(tp) >= w, r).otherwise(F.array()) for w, r in enumerate(runs, 1)]
-    grams = pieces.select(key, F.explode(F.flatten(F.array(*guarded))).alias("g")).select(key, "g.*")
-    hits = grams.join(kw_pieces, (grams["gram"] == kw_pieces["keyword"]) & (grams["width"] == kw_pieces["width"]))
-    ok = (F.col("starts_word") | F.col("open_before")) & (F.col("ends_word") | F.col("open_after"))
-    return hits.where(ok).select(key, "keyword").distinct()
+def keyword_mentions(posts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Every post row paired with each keyword it mentions (all post columns kept)."""
+    words = sorted(row["keyword"] for row in keywords.collect())
+    return posts.select("*", F.explode(mentioned_keywords(F.col("text"), words)).alias("keyword"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LIST_NAMES = ("stop", "positive", "negative")
-LITERAL_LIMIT = 200_000
+LITERAL_LIMIT = 20_000
 
 
 class MissingWordListError(ValueError):

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,8 @@ from pyspark.sql import types as T
 from textpulse.sources.tables import FEED_POSTS, SCHEMAS
 
 POST_COLUMNS = [f.name for f in FEED_POSTS.fields]
+#: Post ids grow with time; ids equal above this many bits are kept together.
+ID_RANGE_BITS = 34
 
 
 def first_deliveries(
@@ -64,27 +67,22 @@ def ingest_posts(spark: SparkSession, feed_path: str, posts_path: str) -> DataFr
 
     Reads ``feed_path`` with the declared schema, keeps each post's earliest
     delivery plus the number of deliveries, and writes Parquet partitioned by the UTC
-    day of ``ts``. Re-running replaces the table instead of appending to it.
+    day of ``ts``; every task writes its own part of each day. Re-running replaces the table instead of appending to it.
     """
     feed = spark.read.schema(SCHEMAS["feed_posts"]).parquet(feed_path)
     posts = first_deliveries(feed, count_deliveries=True).withColumn("day", utc_day(F.col("ts")))
-    (
-        posts.repartition("day")
-        .write.mode("overwrite")
-        .partitionBy("day")
-        .parquet(posts_path)
-    )
+    posts.write.mode("overwrite").partitionBy("day").parquet(posts_path)
     return spark.read.parquet(posts_path).drop("day")
 
 
-def _merged_batches(spark: SparkSession, ledger_path: str) -> list[int]:
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty where nothing has been written yet."""
     try:
-        ledger = spark.read.schema("batch_id long, merged_at timestamp").parquet(ledger_path)
-    except Exception as err:  # the ledger does not exist before the first merge
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
         raise
-    return [r["batch_id"] for r in ledger.select("batch_id").collect()]
 
 
 def merge_once(
@@ -97,34 +95,30 @@ def merge_once(
     """Pass each post of a landing batch on once, as its earliest-received row.
 
     Posts already passed on by an earlier batch are left out; the rest go through
-    ``build`` (the identity by default) and are written to ``root/batch_id=<id>``,
-    and their ids to ``root/_seen/batch_id=<id>``. Batch ids must increase. Merged
-    batches are recorded in a ledger, so re-running a batch is a no-op, and a batch
-    interrupted before its ledger entry simply rewrites its own folders on retry.
-
-    The check against earlier posts reads only the ids of earlier batches, pruned
-    to this batch's id range through Parquet statistics: new posts get new ids, so
-    only recent files are read. Returns True when the batch was merged now.
+    ``build`` (the identity by default) and are written to ``root/batch_id=<id>``.
+    Merged batches are recorded in a ledger, so re-running a batch is a no-op, and a
+    batch interrupted before its ledger entry simply does its work again. Batches may
+    arrive in any order.
+
+    The ids passed on are kept by id range under ``root/_seen``. A batch reads only the
+    ranges that its own ids fall in: new posts get new ids, so these are few. Returns
+    True when the batch was merged now.
     """
     ledger_path = f"{root}/_batches"
-    done = _merged_batches(spark, ledger_path)
-    if batch_id in done:
+    ledger = _written(spark, ledger_path, "batch_id long, merged_at timestamp")
+    if not ledger.where(F.col("batch_id") == batch_id).isEmpty():
         return False
     firsts = first_deliveries(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fresh = firsts
-        low, high = firsts.agg(F.min("post_id"), F.max("post_id")).first()
-        if done and low is not None:
-            seen = (
-                spark.read.schema("post_id bigint, batch_id long")
-                .parquet(f"{root}/_seen")
-                .where((F.col("batch_id") < batch_id) & F.col("post_id").between(low, high))
-                .select("post_id")
-            )
-            fresh = fresh.join(seen, "post_id", "left_anti")
+        id_range = F.shiftright("post_id", ID_RANGE_BITS)
+        ranges = [row[0] for row in firsts.select(id_range).distinct().collect()]
+        seen = _written(spark, f"{root}/_seen", "post_id bigint, seen_in long, id_range long")
+        earlier = seen.where(F.col("id_range").isin(ranges) & (F.col("seen_in") != batch_id)).select("post_id")
+        fresh = firsts.join(earlier, "post_id", "left_anti")
         out = fresh if build is None else build(fresh)
         out.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-        fresh.select("post_id").write.mode("overwrite").parquet(f"{root}/_seen/batch_id={batch_id}")
+        passed_on = fresh.select("post_id", F.lit(batch_id).cast("long").alias("seen_in"), id_range.alias("id_range"))
+        passed_on.write.mode("append").partitionBy("id_range").parquet(f"{root}/_seen")
     finally:
         firsts.unpersist()
     record = spark.createDataFrame([(batch_id,)], "batch_id long").withColumn(

@@ -56,22 +56,22 @@ def read_posts(spark: SparkSession, input_dir: str, settings: StreamSettings) ->
     return reader.parquet(input_dir)
 
 
-def watermarked_posts(posts: DataFrame, settings: StreamSettings) -> DataFrame:
-    """Posts with an event-time watermark on ``ts``, each post once as its first delivery.
+def watermarked_posts(posts: DataFrame, settings: StreamSettings, columns: list[str]) -> DataFrame:
+    """``post_id, ts, *columns`` with a watermark on ``ts``, each post once as its first delivery.
 
     Copies of a post that land before the watermark passes its ``ts`` are merged
     into the earliest-received one (an append-mode aggregate keyed by post id and
     ``ts``, emitted once the watermark passes); copies landing later are behind the
-    watermark and dropped as late. The chained window aggregations downstream use
-    Spark's per-operator watermarks, so no emitted row counts as late there.
+    watermark and dropped as late. Only ``columns`` are held in state.
+
+    Spark counts whole milliseconds for the watermark and drops rows at or before it.
+    Times are therefore moved to the end of their millisecond, which leaves the watermark
+    and the windows as they are and keeps posts that lie exactly on the watermark.
     """
-    marked = posts.withWatermark("ts", settings.watermark)
-    rest = [c for c in FEED_POSTS.fieldNames() if c not in ("post_id", "ts")]
-    firsts = marked.groupBy("post_id", "ts").agg(
-        F.min_by(F.struct(*rest), "received_ts").alias("_first")
-    )
-    flat = firsts.select("post_id", "ts", *[F.col(f"_first.{c}").alias(c) for c in rest])
-    return flat.dropDuplicatesWithinWatermark(["post_id"])
+    end_of_millisecond = F.timestamp_micros(F.unix_millis("ts") * 1000 + 999)
+    marked = posts.withColumn("ts", end_of_millisecond).withWatermark("ts", settings.watermark)
+    firsts = marked.groupBy("post_id", "ts").agg(F.min_by(F.struct(*columns), "received_ts").alias("_first"))
+    return firsts.select("post_id", "ts", "_first.*").dropDuplicatesWithinWatermark(["post_id"])
 
 
 def once_per_post_sink(

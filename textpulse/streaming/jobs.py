@@ -27,12 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textpulse.functions.text import letters_clean
 from textpulse.operators import sentiment, trends
-from textpulse.sources.keywords import (
-    REGEX_LIMIT,
-    keyword_mentions,
-    mention_pattern,
-    normalised_keywords,
-)
+from textpulse.sources.keywords import mention_pattern, normalised_keywords
 from textpulse.sources.lexicon import load_lexicon
 from textpulse.sources.posts import english
 from textpulse.sources.tables import LEXICON_ENTRIES, TRACKED_KEYWORDS
@@ -92,8 +87,9 @@ def closed_window_counts(spark: SparkSession, input_dir: str, settings: StreamSe
     aggregations), so window state grows with distinct tags per pane, not with
     occurrences.
     """
-    posts = english(watermarked_posts(read_posts(spark, input_dir, settings), settings))
-    tags = trends.post_tags(posts, ["ts"])
+    tagged = read_posts(spark, input_dir, settings).withColumn("tags", trends.text_tags(F.col("text")))
+    posts = english(watermarked_posts(tagged, settings, ["user_lang", "tags"]))
+    tags = posts.select("ts", F.explode("tags").alias("tag"))
     panes = tags.groupBy(F.window("ts", trends.PANE).alias("p"), "tag").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -129,28 +125,17 @@ def phonetic_trend_stream(
 
 
 class TrackedKeywords:
-    """Normalised keywords, loaded once when a stream starts.
-
-    Up to ``REGEX_LIMIT`` keywords are matched with per-row patterns; more are
-    matched with the piece join, which needs no collection to the driver.
-    """
+    """Normalised keywords, loaded once when a stream starts."""
 
     def __init__(self, spark: SparkSession, keywords_path: str) -> None:
-        self.table = normalised_keywords(
-            spark.read.schema(TRACKED_KEYWORDS).parquet(keywords_path)
-        ).cache()
-        count = self.table.count()
-        self.words = sorted(r["keyword"] for r in self.table.collect()) if count <= REGEX_LIMIT else None
+        table = normalised_keywords(spark.read.schema(TRACKED_KEYWORDS).parquet(keywords_path))
+        self.words = sorted(row["keyword"] for row in table.collect())
 
     def mentioning(self, posts: DataFrame) -> DataFrame:
         """The rows of ``posts`` whose text mentions at least one keyword."""
-        text = F.col("text")
-        if self.words is not None:
-            if not self.words:
-                return posts.where(F.lit(False))
-            return posts.where(text.isNotNull() & text.rlike(mention_pattern(self.words)))
-        hits = keyword_mentions(posts.select("post_id", "text"), self.table).select("post_id")
-        return posts.join(hits.distinct(), "post_id", "left_semi")
+        if not self.words:
+            return posts.where(F.lit(False))
+        return posts.where(F.col("text").rlike(mention_pattern(self.words)))
 
 
 def keyword_posts_stream(
