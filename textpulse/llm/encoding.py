@@ -30,7 +30,7 @@ SIGNS = r"[!-&(-@\[-`{-~]++"
 PLAIN_CHUNK = re.compile(rf" ?(?:{LETTERS}|{SIGNS})(?:\n?(?:{LETTERS}|{SIGNS}))*\n?")
 PARTS = re.compile(rf" ?{LETTERS}| ?{SIGNS}|\n")
 
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 40
 
 

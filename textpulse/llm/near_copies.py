@@ -47,7 +47,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> HALF)
 
 
-WORD_HASHES = Memo(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True))
+WORD_HASHES = Memo(
+    lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True), size=150_000
+)
 
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
