@@ -89,7 +89,7 @@ def _cell(value):
         return None
     if isinstance(value, float):
         return round(value, 9)
-    if isinstance(value, (pd.Timestamp, dt.datetime)):
+    if isinstance(value, (pd.Timestamp, dt.date)):
         ts = pd.Timestamp(value)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)

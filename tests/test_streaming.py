@@ -16,7 +16,7 @@ from textpulse.session import run_dir
 from textpulse.sources.posts import first_deliveries, read_merged
 from textpulse.sources.tables import FEED_POSTS
 from textpulse.streaming import jobs
-from textpulse.streaming.common import StreamSettings, finish
+from textpulse.streaming.common import StreamSettings, finish, read_posts
 
 T0 = utc("2024-01-01 00:00:00")
 
@@ -108,7 +108,7 @@ def test_preview_prints_the_first_rows_of_each_batch(spark, capfd):
     land(spark, landing, [post(i, i, f"#post{i}") for i in range(30)])
     base = run_dir(spark, "test_preview")
     settings = StreamSettings(available_now=True)
-    finish(jobs.preview_stream(spark, landing, f"{base}/cp", settings, rows=10, out_dir=f"{base}/out"))
+    finish(jobs.preview_stream(read_posts(spark, landing, settings), f"{base}/cp", settings, out_dir=f"{base}/out"))
     assert spark.read.parquet(f"{base}/out").count() == 10
     assert "#post" in capfd.readouterr().out
 

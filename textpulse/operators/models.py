@@ -37,6 +37,17 @@ TOKENISE = (
 )
 
 
+def gram_statement(max_order: int = 3, drop_tail: bool = False) -> str:
+    """SQL stage adding ``grams``: the bag that ``functions.ngrams.word_ngrams`` makes of ``tokens``."""
+    bags = []
+    for order in range(1, max_order + 1):
+        runs = f"transform(sequence(0, size(tokens) - {order}), i -> array_join(slice(tokens, i + 1, {order}), ' '))"
+        if drop_tail and order < max_order:
+            runs = f"IF(size(tokens) > 1, slice({runs}, 1, size(tokens) - {order}), {runs})"
+        bags.append(f"IF(size(tokens) >= {order}, {runs}, CAST(array() AS ARRAY<STRING>))")
+    return f"SELECT *, concat({', '.join(bags)}) AS grams FROM __THIS__"
+
+
 def spread(rows: DataFrame, partitions: int, key: str = "line_id") -> DataFrame:
     """Training rows in ``partitions`` partitions, the same on every run and cluster.
 
@@ -82,15 +93,18 @@ def naive_bayes_pipeline(
     idf: bool = True,
     min_doc_freq: int = MIN_DOC_FREQ,
     smoothing: float = 1.0,
-    terms: str | None = None,
+    ngrams: bool = False,
+    drop_tail: bool = False,
 ) -> Pipeline:
     """Tokenise, hash, optionally IDF-weight, and classify with multinomial Naive Bayes.
 
-    ``terms`` names an existing column of term arrays to hash instead of the
-    tokens of ``text`` (used for n-gram bags).
+    With ``ngrams`` the bag of 1- to 3-grams is hashed instead of the tokens;
+    ``drop_tail`` shortens that bag.
     """
-    stages = [] if terms else [SQLTransformer(statement=TOKENISE)]
-    stages.append(HashingTF(inputCol=terms or "tokens", outputCol="tf", numFeatures=width))
+    stages = [SQLTransformer(statement=TOKENISE)]
+    if ngrams:
+        stages.append(SQLTransformer(statement=gram_statement(drop_tail=drop_tail)))
+    stages.append(HashingTF(inputCol="grams" if ngrams else "tokens", outputCol="tf", numFeatures=width))
     features = "tf"
     if idf:
         stages.append(IDF(inputCol="tf", outputCol="tfidf", minDocFreq=min_doc_freq))
@@ -111,7 +125,7 @@ def naive_bayes_pipeline(
 
 
 def fit_naive_bayes(train: DataFrame, partitions: int = TRAINING_PARTITIONS, **settings) -> PipelineModel:
-    """Fit the Naive Bayes pipeline on training rows holding ``text`` (or terms) and ``label``."""
+    """Fit the Naive Bayes pipeline on training rows holding ``text`` and ``label``."""
     classes = training_classes(train)
     return naive_bayes_pipeline(classes, **settings).fit(with_class_index(spread(train, partitions), classes))
 

@@ -16,7 +16,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.functions.ngrams import word_ngrams
 from textpulse.functions.text import space_split
 from textpulse.operators import features, metrics, models
 from textpulse.session import run_dir
@@ -81,16 +80,9 @@ def split_corpus(
     return data.where(F.col("train")), data.where(~F.col("train"))
 
 
-def _with_terms(df: DataFrame, settings: NaiveBayesSettings) -> DataFrame:
-    if not settings.ngrams:
-        return df
-    grams = word_ngrams(space_split(F.col("text")), drop_tail=settings.drop_tail)
-    return df.withColumn("terms", grams)
-
-
 def fit_naive_bayes(train: DataFrame, settings: NaiveBayesSettings) -> PipelineModel:
     """Fit the Naive Bayes pipeline of ``settings`` on training rows (persisted meanwhile)."""
-    rows = _with_terms(train, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return models.fit_naive_bayes(
             rows,
@@ -98,7 +90,8 @@ def fit_naive_bayes(train: DataFrame, settings: NaiveBayesSettings) -> PipelineM
             idf=settings.idf,
             min_doc_freq=settings.min_doc_freq,
             smoothing=settings.smoothing,
-            terms="terms" if settings.ngrams else None,
+            ngrams=settings.ngrams,
+            drop_tail=settings.drop_tail,
         )
     finally:
         rows.unpersist()
@@ -124,7 +117,7 @@ def naive_bayes_job(
     model = fit_naive_bayes(train, settings)
     if save_model:
         save(model, f"{output_dir}/model", overwrite)
-    preds = models.predictions(model, _with_terms(test, settings), ["line_id", "label"])
+    preds = models.predictions(model, test, ["line_id", "label"])
     preds.write.mode(_mode(overwrite)).parquet(f"{output_dir}/predictions")
     stored = spark.read.parquet(f"{output_dir}/predictions")
     metrics.evaluation(stored).write.mode(_mode(overwrite)).parquet(f"{output_dir}/metrics")

@@ -19,7 +19,7 @@ from textpulse.sources import posts as post_tables
 from textpulse.sources.posts import read_merged
 from textpulse.sources.tables import FEED_POSTS, table_path
 from textpulse.streaming import jobs
-from textpulse.streaming.common import StreamSettings, finish, read_batch_folders
+from textpulse.streaming.common import StreamSettings, finish, read_batch_folders, read_posts
 
 FEED_FILE = "feed_posts.parquet"
 BACKFILL = StreamSettings(file_glob=FEED_FILE, available_now=True)
@@ -142,9 +142,20 @@ def sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nb_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arriving posts classified by the saved TF-IDF Naive Bayes model, loaded once."""
-    model_run = run_dir(spark, "nb_tfidf")
-    model_plans.naive_bayes_job(spark, table_path(tables_dir, "labelled_lines"), model_run)
-    out, checkpoint = _run(spark, "nb_stream_scoring")
+    return _classified_posts(spark, tables_dir, model_plans.TFIDF)
+
+
+def ngram_post_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arriving posts classified by the saved n-gram Naive Bayes model, straight from their raw text."""
+    return _classified_posts(spark, tables_dir, model_plans.NGRAM_TFIDF)
+
+
+def _classified_posts(
+    spark: SparkSession, tables_dir: str, settings: model_plans.NaiveBayesSettings
+) -> DataFrame:
+    model_run = run_dir(spark, "naive_bayes")
+    model_plans.naive_bayes_job(spark, table_path(tables_dir, "labelled_lines"), model_run, settings)
+    out, checkpoint = _run(spark, "classified_posts")
     finish(jobs.classifier_stream(spark, tables_dir, f"{model_run}/model", out, checkpoint, BACKFILL))
     return read_merged(spark, out, T.StructType.fromDDL("post_id bigint, prediction double"))
 
@@ -152,5 +163,20 @@ def nb_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print the first 10 rows of every micro-batch; returns the printed rows."""
     out, checkpoint = _run(spark, "stream_preview")
-    finish(jobs.preview_stream(spark, tables_dir, checkpoint, BACKFILL, rows=10, out_dir=out))
+    finish(jobs.preview_stream(read_posts(spark, tables_dir, BACKFILL), checkpoint, BACKFILL, out_dir=out))
     return spark.read.schema(FEED_POSTS).parquet(out)
+
+
+def result_stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Print the first 10 labelled keyword posts of every micro-batch; returns the printed rows."""
+    out, checkpoint = _run(spark, "result_stream_preview")
+    score = jobs.keyword_sentiment(
+        spark, table_path(tables_dir, "tracked_keywords"), table_path(tables_dir, "lexicon_entries")
+    )
+    posts = read_posts(spark, tables_dir, BACKFILL)
+    finish(
+        jobs.preview_stream(
+            posts, checkpoint, BACKFILL, out_dir=out, build=lambda batch: score(post_tables.first_deliveries(batch))
+        )
+    )
+    return spark.read.parquet(out).drop("batch_id")

@@ -19,8 +19,8 @@ _ID = r"^-?[0-9]+\z"
 _LABEL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
-def _fields(lines: DataFrame) -> DataFrame:
-    parts = F.split(strip_trailing_cr(F.col("line")), ",", 3)
+def _fields(lines: DataFrame, text_field: int) -> DataFrame:
+    parts = F.split(strip_trailing_cr(F.col("line")), ",", text_field + 1)
     id_part = F.get(parts, 0)
     label_part = F.get(parts, 1)
     doc_id = F.when(id_part.rlike(_ID), id_part.try_cast("bigint"))
@@ -28,26 +28,27 @@ def _fields(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(doc_id.isNull(), "bad_id")
         .when(label.isNull(), "bad_label")
-        .when(F.size(parts) < 3, "no_text")
+        .when(F.size(parts) <= text_field, "no_text")
     )
     return lines.select(
         "line_id",
         "line",
         doc_id.alias("doc_id"),
         label.alias("label"),
-        F.get(parts, 2).alias("text"),
+        F.get(parts, text_field).alias("text"),
         reason.alias("reason"),
     )
 
 
-def parse_corpus(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_corpus(lines: DataFrame, text_field: int = 2) -> tuple[DataFrame, DataFrame]:
     """Split raw labelled lines into ``(accepted, rejects)``.
 
     ``accepted``: ``line_id, doc_id, label, text``; repeated lines and repeated
     doc_ids stay. ``rejects``: ``line_id, line, reason`` with reason ``bad_id``,
-    ``bad_label`` or ``no_text``, checked in that order.
+    ``bad_label`` or ``no_text``, checked in that order. Fields count from 0; the text is
+    everything from ``text_field`` on, which must be 2 or more.
     """
-    fields = _fields(lines)
+    fields = _fields(lines, text_field)
     accepted = fields.where(F.col("reason").isNull()).select("line_id", "doc_id", "label", "text")
     rejects = fields.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
     return accepted, rejects

@@ -14,11 +14,13 @@ repeating rows.
   ``classifier_stream`` merge every micro-batch exactly once (earliest copy per
   post, posts seen in earlier batches left out), then apply a per-row filter,
   lexicon scoring or a fitted pipeline to the new posts.
-* ``preview_stream`` prints the first rows of every micro-batch.
+* ``preview_stream`` prints the first rows of every micro-batch, of posts or of results.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,6 +157,21 @@ def keyword_posts_stream(
     return once_per_post_sink(read_posts(spark, input_dir, settings), build, out_dir, checkpoint, settings)
 
 
+def keyword_sentiment(spark: SparkSession, keywords_path: str, lexicon_path: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that scores those posts of a table that mention a tracked keyword."""
+    lex = load_lexicon(spark.read.schema(LEXICON_ENTRIES).parquet(lexicon_path))
+    keywords = TrackedKeywords(spark, keywords_path)
+
+    def build(firsts: DataFrame) -> DataFrame:
+        matching = keywords.mentioning(firsts)
+        cleaned = matching.select("post_id", letters_clean(F.col("text")).alias("clean_text"))
+        return sentiment.score_texts(cleaned, lex, "post_id").select(
+            "post_id", "clean_text", "n", "p", "q", "pos_score", "neg_score", "sentiment"
+        )
+
+    return build
+
+
 def sentiment_stream(
     spark: SparkSession,
     input_dir: str,
@@ -169,16 +186,7 @@ def sentiment_stream(
     The three word lists are loaded and validated once, before the stream starts;
     a missing or empty list stops the job with an error.
     """
-    lex = load_lexicon(spark.read.schema(LEXICON_ENTRIES).parquet(lexicon_path))
-    keywords = TrackedKeywords(spark, keywords_path)
-
-    def build(firsts: DataFrame) -> DataFrame:
-        matching = keywords.mentioning(firsts)
-        cleaned = matching.select("post_id", letters_clean(F.col("text")).alias("clean_text"))
-        return sentiment.score_texts(cleaned, lex, "post_id").select(
-            "post_id", "clean_text", "n", "p", "q", "pos_score", "neg_score", "sentiment"
-        )
-
+    build = keyword_sentiment(spark, keywords_path, lexicon_path)
     return once_per_post_sink(read_posts(spark, input_dir, settings), build, out_dir, checkpoint, settings)
 
 
@@ -201,24 +209,27 @@ def classifier_stream(
 
 
 def preview_stream(
-    spark: SparkSession,
-    input_dir: str,
+    stream: DataFrame,
     checkpoint: str,
     settings: StreamSettings,
     rows: int = 10,
     out_dir: str | None = None,
+    build: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Print the first ``rows`` rows of every micro-batch of the post stream.
+    """Print the first ``rows`` rows of every micro-batch of any stream.
 
-    With ``out_dir`` the printed rows are also kept, one folder per batch.
+    ``build`` turns a micro-batch into the result to print, such as ranked groups of closed
+    windows or labelled posts. With ``out_dir`` the printed rows are also kept, one folder
+    per batch.
     """
-    posts = read_posts(spark, input_dir, settings)
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        head = batch.limit(rows)
-        head.show(rows, truncate=False)
+        head = (batch if build is None else build(batch)).limit(rows)
         if out_dir is not None:
-            head.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+            kept = f"{out_dir}/batch_id={batch_id}"
+            head.write.mode("overwrite").parquet(kept)
+            head = batch.sparkSession.read.schema(head.schema).parquet(kept)
+        head.show(rows, truncate=False)
 
-    writer = posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(show)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(show)
     return with_trigger(writer, settings).start()
