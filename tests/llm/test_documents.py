@@ -162,3 +162,11 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
             share.append(len(cut) / 60)
             assert set(cut) <= set(passages[n // 2].split()) and len(row["text"]) < len(texts[n])
     assert sum(share) / len(share) > 0.7
+
+
+def test_phrases_of_many_documents_are_no_passage(spark):
+    words = prose(200).split()
+    texts = [f"{prose(10)} {' '.join(words[at : at + 19])} {prose(10)}" for at in range(0, 185, 2)]
+    texts.append(" ".join(words))  # made up of the phrases before it, none of 20 words
+    rows = repeated_passages.cut_repeated_passages(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [(row["text"], row["removed"]) for row in rows] == [(text, []) for text in texts]

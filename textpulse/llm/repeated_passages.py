@@ -2,8 +2,9 @@
 
 A gear rolling hash over the last 16 bytes decides at each word start whether a chunk begins
 there. Equal passages so fall into equal chunks wherever they stand, and text inserted before
-them shifts nothing. Chunks are compared by digest; where enough of them in a row occur in an
-earlier document, the later document loses them.
+them shifts nothing. Runs of chunks that hold enough words are compared by digest, each run as
+a whole: a later document loses those that one earlier document holds from end to end. Short
+phrases that many documents use do not add up to a passage.
 """
 
 from __future__ import annotations
@@ -17,41 +18,56 @@ from pyspark.sql import types as T
 
 #: A chunk starts at one word start in this many.
 WORDS_PER_CHUNK = 5
-#: Repeated chunks are cut where this many words in a row are repeated. A passage of 50 words
-#: holds that many between its first and last chunk border, in all but one case of a hundred.
+#: The fewest words that count as a passage. A repeat of 50 words holds that many between its
+#: first and last chunk border, in all but one case of a hundred.
 LEAST_WORDS = 20
 GEAR = np.random.SeedSequence(1).generate_state(256, np.uint32)
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
-def chunk_starts(text: bytes) -> np.ndarray:
-    """Where the chunks of a text begin; the first begins at 0."""
+def chunk_borders(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chunks of a text begin and the last one ends, and the words before each border."""
     data = np.frombuffer(text, np.uint8)
     rolling = GEAR[data]
     for step in (1, 2, 4, 8):  # doubles the window up to 16 bytes
         rolling[step:] = rolling[step:] + (rolling[:-step] << np.uint32(step))
     space = SPACE[data]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    return np.concatenate([[0], starts[rolling[starts - 1] < (1 << 32) // WORDS_PER_CHUNK]])
+    chosen = np.flatnonzero(rolling[starts - 1] < (1 << 32) // WORDS_PER_CHUNK)
+    before = int(not space[0])  # the word at 0 is not among the starts
+    return np.r_[0, starts[chosen], len(text)], np.r_[0, chosen + before, len(starts) + before]
 
 
-def digests(text: bytes) -> list[int]:
+def passages(text: bytes) -> list[tuple[int, int]]:
+    """Byte spans of the shortest runs of chunks with ``LEAST_WORDS`` words, in order.
+
+    One run starts at each border and one ends there, where the text is long enough. The runs
+    inside a longer repeat so cover it from its first border to its last.
+    """
     if not text:
         return []
-    borders = [*chunk_starts(text).tolist(), len(text)]
-    return [xxhash.xxh3_64_intdigest(text[a:b]) - (1 << 63) for a, b in zip(borders, borders[1:])]
+    borders, words = chunk_borders(text)
+    ends = np.searchsorted(words, words + LEAST_WORDS)
+    starts = np.searchsorted(words, words - LEAST_WORDS, side="right") - 1
+    runs = {(a, b) for a, b in enumerate(ends.tolist()) if b < len(borders)}
+    runs |= {(a, b) for b, a in enumerate(starts.tolist()) if a >= 0}
+    at = borders.tolist()
+    return [(at[a], at[b]) for a, b in sorted(runs)]
+
+
+def digest(passage: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(passage) - (1 << 63)
 
 
-def repeated_spans(text: bytes, repeated: list[int]) -> list[tuple[int, int]]:
-    """Byte spans of the runs of repeated chunks that hold enough words."""
-    borders = [*chunk_starts(text).tolist(), len(text)]
-    spans: list[list[int]] = []
-    for chunk in sorted(repeated):
-        if spans and spans[-1][1] == borders[chunk]:
-            spans[-1][1] = borders[chunk + 1]
-        else:
-            spans.append([borders[chunk], borders[chunk + 1]])
-    return [(a, b) for a, b in spans if len(text[a:b].split()) >= LEAST_WORDS]
+def repeated_spans(text: bytes, repeated: set[int]) -> list[tuple[int, int]]:
+    """Byte spans of the passages with these digests; those that touch or overlap are joined."""
+    spans: list[tuple[int, int]] = []
+    for start, end in passages(text):
+        if digest(text[start:end]) in repeated:
+            if spans and start <= spans[-1][1]:
+                start, end = spans[-1][0], max(end, spans.pop()[1])
+            spans.append((start, end))
+    return spans
 
 
 def cut_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -63,16 +79,16 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf(T.ArrayType(T.LongType()))
-    def chunk_digests(texts: pa.Array) -> pa.Array:
-        found = (digests(text or b"") for at in range(0, len(texts), 500) for text in texts.slice(at, 500).to_pylist())
-        return pa.array(found, pa.list_(pa.int64()))
+    def passage_digests(texts: pa.Array) -> pa.Array:
+        some = (text or b"" for at in range(0, len(texts), 500) for text in texts.slice(at, 500).to_pylist())
+        return pa.array(([digest(text[a:b]) for a, b in passages(text)] for text in some), pa.list_(pa.int64()))
 
     @F.arrow_udf("text string, removed array<string>")
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         rows = []
-        for text, chunks in zip(texts.to_pylist(), repeated.to_pylist()):
+        for text, digests in zip(texts.to_pylist(), repeated.to_pylist()):
             kept, removed, at = [], [], 0
-            for start, end in repeated_spans(text, chunks) if chunks and text else ():
+            for start, end in repeated_spans(text, set(digests)) if digests and text else ():
                 kept.append(text[at:start])
                 removed.append(text[start:end].decode())
                 at = end
@@ -80,24 +96,24 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
         return pa.array(rows, pa.struct({"text": pa.string(), "removed": pa.list_(pa.string())}))
 
     docs = docs.drop("removed")
-    chunks = docs.where("doc_id IS NOT NULL").select(
-        "doc_id", F.posexplode(chunk_digests(F.col("text").cast("binary"))).alias("chunk", "digest")
+    held = docs.where("doc_id IS NOT NULL").select(
+        "doc_id", F.explode(passage_digests(F.col("text").cast("binary"))).alias("digest")
     )
     first = (
-        chunks.groupBy("digest")
+        held.groupBy("digest")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last")
         .select("digest", "first")
     )
     repeated = (
-        chunks.join(first, "digest")
+        held.join(first, "digest")
         .where("doc_id > first")
         .groupBy("doc_id")
-        .agg(F.collect_set("chunk").alias("chunks"))  # no longer than the document
+        .agg(F.collect_set("digest").alias("digests"))  # no more than the document has passages
         .withColumnRenamed("doc_id", "of")
     )
     joined = docs.join(repeated, docs["doc_id"] == repeated["of"], "left")
-    clean = cut(F.col("text").cast("binary"), "chunks")
+    clean = cut(F.col("text").cast("binary"), "digests")
     return joined.withColumn("clean", clean).select(
         *(F.col("clean.text").alias("text") if name == "text" else docs[name] for name in docs.columns), "clean.removed"
     )
