@@ -93,6 +93,13 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert vector_search.nearest_vectors(vectors.limit(0), vectors, 4).count() == 0
 
 
+def test_best_vectors_where_bounds_rule_none_out():
+    vectors = np.random.default_rng(3).integers(-256, 256, size=(100, 8))
+    file = vector_search.CellFile(np.arange(100), vectors, keep=6)
+    query = np.zeros(8, np.int64)
+    assert file.best(7, query, file.upper_bounds(query[None])[0], k=5) == [(0, n) for n in (0, 1, 2, 3, 4)]
+
+
 def test_quality_model_on_held_out_texts(spark):
     # Made-up ratings: "vile" marks the worst grade, "dull" the middle one.
     marks = ["vile", "dull", "fine"]

@@ -56,7 +56,7 @@ class CellFile:
         read, step = 0, min(len(bounds), 16 * k)
         order = np.empty(0, np.int64)
         while True:
-            if read + step > len(order):
+            if read + step > len(order) and len(order) < len(bounds):
                 size = min(len(bounds), 4 * (read + step))
                 order = np.argpartition(-bounds, size - 1)[:size]
                 order = order[np.argsort(-bounds[order], kind="stable")]
