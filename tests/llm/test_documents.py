@@ -177,3 +177,12 @@ def test_phrases_of_many_documents_are_no_passage(spark):
     texts.append(" ".join(words))  # made up of the phrases before it, none of 20 words
     rows = repeated_passages.cut_repeated_passages(frame(spark, texts)).orderBy("doc_id").collect()
     assert [(row["text"], row["removed"]) for row in rows] == [(text, []) for text in texts]
+
+
+def test_every_repeat_of_51_words_is_cut(spark):
+    texts = []
+    for n in range(1000):
+        passage = prose(51) if n % 2 else " ".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=51))
+        texts += [f"{prose(15)} {passage} {prose(15)}", f"{prose(15)} {passage} {prose(15)}"]
+    rows = repeated_passages.cut_repeated_passages(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [n for n, row in enumerate(rows) if row["removed"]] == list(range(1, 2000, 2))

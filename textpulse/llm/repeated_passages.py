@@ -1,10 +1,12 @@
 """Removes passages that repeat across documents, found by content-defined chunks.
 
-A gear rolling hash over the last 16 bytes decides at each word start whether a chunk begins
-there. Equal passages so fall into equal chunks wherever they stand, and text inserted before
-them shifts nothing. Runs of chunks that hold enough words are compared by digest, each run as
-a whole: a later document loses those that one earlier document holds from end to end. Short
-phrases that many documents use do not add up to a passage.
+Each word start has a gear rolling hash of the 16 bytes before it, and a chunk begins at the
+smallest hash of every few word starts in a row. Equal passages so fall into equal chunks
+wherever they stand, and text inserted before them shifts nothing.
+
+Runs of chunks that hold enough words are compared by digest, each run as a whole: a later
+document loses those that one earlier document holds from end to end. Short phrases that many
+documents use do not add up to a passage.
 """
 
 from __future__ import annotations
@@ -16,15 +18,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: A chunk starts at one word start in this many.
-WORDS_PER_CHUNK = 5
-#: The fewest words that count as a passage. A repeat of 50 words holds that many between its
-#: first and last chunk border, in all but one case of a hundred.
+#: A chunk begins at least once in this many word starts in a row.
+BORDER_WINDOW = 10
+#: The fewest words that count as a passage. Every repeat of 51 words holds that many between its
+#: first and last chunk border: the hashes of at most 8 words reach back before it, and the
+#: borders are no further than a window from either end of the rest.
 LEAST_WORDS = 20
 GEAR = np.random.SeedSequence(1).generate_state(256, np.uint32)
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
+def smallest_in_windows(hashes: np.ndarray) -> np.ndarray:
+    """Where the smallest of each ``BORDER_WINDOW`` hashes in a row stands, the last of equal ones."""
+    if len(hashes) < BORDER_WINDOW:
+        return np.empty(0, np.int64)
+    from_end = np.arange(len(hashes) - 1, -1, -1, dtype=np.uint64)
+    least, size = (hashes.astype(np.uint64) << np.uint64(32)) | from_end, 1
+    while size < BORDER_WINDOW:
+        step = min(size, BORDER_WINDOW - size)
+        least, size = np.minimum(least[:-step], least[step:]), size + step
+    at = len(hashes) - 1 - (least & np.uint64(0xFFFFFFFF)).astype(np.int64)  # never falls
+    return at[np.concatenate([[True], at[1:] > at[:-1]])]
+
+
 def chunk_borders(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where the chunks of a text begin and the last one ends, and the words before each border."""
     data = np.frombuffer(text, np.uint8)
@@ -33,9 +49,10 @@ def chunk_borders(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         rolling[step:] = rolling[step:] + (rolling[:-step] << np.uint32(step))
     space = SPACE[data]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    chosen = np.flatnonzero(rolling[starts - 1] < (1 << 32) // WORDS_PER_CHUNK)
+    chosen = smallest_in_windows(rolling[starts - 1])
     before = int(not space[0])  # the word at 0 is not among the starts
-    return np.r_[0, starts[chosen], len(text)], np.r_[0, chosen + before, len(starts) + before]
+    borders = np.concatenate([[0], starts[chosen], [len(text)]])
+    return borders, np.concatenate([[0], chosen + before, [len(starts) + before]])
 
 
 def passages(text: bytes) -> list[tuple[int, int]]:
@@ -81,7 +98,7 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def passage_digests(texts: pa.Array) -> pa.Array:
         some = (text or b"" for at in range(0, len(texts), 500) for text in texts.slice(at, 500).to_pylist())
-        return pa.array(([digest(text[a:b]) for a, b in passages(text)] for text in some), pa.list_(pa.int64()))
+        return pa.array((list({digest(text[a:b]) for a, b in passages(text)}) for text in some), pa.list_(pa.int64()))
 
     @F.arrow_udf("text string, removed array<string>")
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
