@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import utc
+from conftest import utc, write_tables
 from textpulse.operators import trends
 from textpulse.plans import models as model_plans
 from textpulse.plans import streams as stream_plans
 from textpulse.session import run_dir
-from textpulse.sources.posts import first_deliveries, read_merged
+from textpulse.sources import passed_on
+from textpulse.sources.passed_on import FAN, PassedOnPosts, live_tables
+from textpulse.sources.posts import first_deliveries, merge_batch, read_merged, read_posts_table
 from textpulse.sources.tables import FEED_POSTS
 from textpulse.streaming import jobs
 from textpulse.streaming.common import StreamSettings, finish, read_posts
@@ -114,8 +118,6 @@ def test_preview_prints_the_first_rows_of_each_batch(spark, capfd):
 
 
 def test_posts_merge_skips_batches_already_merged(spark):
-    from textpulse.sources.posts import merge_batch, read_posts_table
-
     table = run_dir(spark, "test_merge")
     batch = spark.createDataFrame([post(1, 0, "#a"), post(2, 1, "#b")], FEED_POSTS)
     assert merge_batch(spark, batch, 1, table)
@@ -140,8 +142,6 @@ def test_posts_exactly_on_the_watermark_count(spark):
 
 
 def test_batches_merged_out_of_order_add_a_post_once(spark):
-    from textpulse.sources.posts import merge_batch, read_posts_table
-
     table = run_dir(spark, "test_order")
     batches = {6: [post(1, 0, "#one"), post(2, 1, "#two")], 5: [post(1, 0, "#one"), post(3, 2, "#three")]}
     for number, rows in batches.items():
@@ -158,3 +158,43 @@ def test_landing_posts_twice_gives_the_same_table(spark, sf_small):
     assert len(first) and first.sort_values("post_id", ignore_index=True).equals(
         again.sort_values("post_id", ignore_index=True)
     )
+
+
+def test_batches_open_few_id_tables_however_many_came_before():
+    for merges in range(3000):
+        tables = live_tables(merges)
+        assert len(tables) <= 45
+        held = sorted(n for level, number in tables for n in range(number * FAN**level, (number + 1) * FAN**level))
+        assert held == list(range(merges))
+
+
+def test_ids_stay_known_when_their_tables_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(passed_on, "FAN", 2)
+    table = run_dir(spark, "test_join")
+    for number in range(7):
+        rows = [post(number, number, f"#new{number}"), post(max(0, number - 3), 0, "#again", received_delay=60)]
+        assert merge_batch(spark, spark.createDataFrame(rows, FEED_POSTS), number, table)
+    got = {r["post_id"]: r["text"] for r in read_posts_table(spark, table).collect()}
+    assert got == {n: "#new" + str(n) for n in range(7)}
+    # 7 batches: their ids lie in tables of four, two and one of them, each one file.
+    for level, number in ((2, 0), (1, 2), (0, 6)):
+        assert len(glob.glob(f"{table}/_seen/level={level}/number={number}/*.parquet")) == 1
+    assert len(glob.glob(f"{table}/batch_id=*/*.parquet")) == 7
+
+
+def test_an_interrupted_merge_is_done_again(spark, monkeypatch):
+    table = run_dir(spark, "test_interrupted")
+    batch = spark.createDataFrame([post(1, 0, "#a")], FEED_POSTS)
+    broken = PassedOnPosts(spark, table)
+    monkeypatch.setattr(broken, "spark", None)  # fails once the ids are written
+    with pytest.raises(AttributeError):
+        broken.merges = 0
+        broken.add(batch, 1)
+    assert merge_batch(spark, batch, 1, table)
+    assert read_posts_table(spark, table).count() == 1
+
+
+def test_an_empty_feed_gives_empty_posts(spark):
+    feed = write_tables(spark, feed_posts=[])
+    assert stream_plans.post_ingest(spark, feed).count() == 0
+    assert stream_plans.posts_merge(spark, feed).count() == 0

@@ -16,17 +16,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textpulse.sources.passed_on import PassedOnPosts
 from textpulse.sources.tables import FEED_POSTS, SCHEMAS
 
 POST_COLUMNS = [f.name for f in FEED_POSTS.fields]
-#: Post ids grow with time; ids equal above this many bits are kept together.
-ID_RANGE_BITS = 34
 
 
 def first_deliveries(
@@ -72,17 +70,8 @@ def ingest_posts(spark: SparkSession, feed_path: str, posts_path: str) -> DataFr
     feed = spark.read.schema(SCHEMAS["feed_posts"]).parquet(feed_path)
     posts = first_deliveries(feed, count_deliveries=True).withColumn("day", utc_day(F.col("ts")))
     posts.write.mode("overwrite").partitionBy("day").parquet(posts_path)
-    return spark.read.parquet(posts_path).drop("day")
-
-
-def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, empty where nothing has been written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise
+    written = T.StructType([*FEED_POSTS.fields, T.StructField("deliveries", T.LongType())])
+    return spark.read.schema(written).parquet(posts_path).drop("day")
 
 
 def merge_once(
@@ -91,50 +80,36 @@ def merge_once(
     batch_id: int,
     root: str,
     build: Callable[[DataFrame], DataFrame] | None = None,
+    passed_on: PassedOnPosts | None = None,
 ) -> bool:
     """Pass each post of a landing batch on once, as its earliest-received row.
 
-    Posts already passed on by an earlier batch are left out; the rest go through
-    ``build`` (the identity by default) and are written to ``root/batch_id=<id>``.
-    Merged batches are recorded in a ledger, so re-running a batch is a no-op, and a
-    batch interrupted before its ledger entry simply does its work again. Batches may
-    arrive in any order.
-
-    The ids passed on are kept by id range under ``root/_seen``. A batch reads only the
-    ranges that its own ids fall in: new posts get new ids, so these are few. Returns
+    Posts already passed on by an earlier batch are left out, at any delay; the rest go
+    through ``build`` (the identity by default) and are written to ``root/batch_id=<id>``.
+    Merging a batch again changes nothing, and batches may arrive in any order.
+    :class:`PassedOnPosts` keeps the ids; a job of many batches opens it once. Returns
     True when the batch was merged now.
     """
-    ledger_path = f"{root}/_batches"
-    ledger = _written(spark, ledger_path, "batch_id long, merged_at timestamp")
-    if not ledger.where(F.col("batch_id") == batch_id).isEmpty():
+    passed_on = passed_on or PassedOnPosts(spark, root)
+    if passed_on.has_merged(batch_id):
         return False
-    firsts = first_deliveries(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        id_range = F.shiftright("post_id", ID_RANGE_BITS)
-        ranges = [row[0] for row in firsts.select(id_range).distinct().collect()]
-        seen = _written(spark, f"{root}/_seen", "post_id bigint, seen_in long, id_range long")
-        earlier = seen.where(F.col("id_range").isin(ranges) & (F.col("seen_in") != batch_id)).select("post_id")
-        fresh = firsts.join(earlier, "post_id", "left_anti")
-        out = fresh if build is None else build(fresh)
-        out.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-        passed_on = fresh.select("post_id", F.lit(batch_id).cast("long").alias("seen_in"), id_range.alias("id_range"))
-        passed_on.write.mode("append").partitionBy("id_range").parquet(f"{root}/_seen")
-    finally:
-        firsts.unpersist()
-    record = spark.createDataFrame([(batch_id,)], "batch_id long").withColumn(
-        "merged_at", F.current_timestamp()
-    )
-    record.write.mode("append").parquet(ledger_path)
+    earlier = passed_on.ids_near(batch, batch_id)
+    fresh = first_deliveries(batch).join(earlier, "post_id", "left_anti")
+    out = fresh if build is None else build(fresh)
+    out.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    passed_on.add(batch.select("post_id").distinct().join(earlier, "post_id", "left_anti"), batch_id)
     return True
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> bool:
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, passed_on: PassedOnPosts | None = None
+) -> bool:
     """Upsert one landing batch into the posts table at ``table_path`` by ``post_id``.
 
     A post not yet in the table is inserted with its earliest-received row of the
     batch; a post already present is left unchanged; re-running a batch is a no-op.
     """
-    return merge_once(spark, batch, batch_id, table_path)
+    return merge_once(spark, batch, batch_id, table_path, passed_on=passed_on)
 
 
 def merge_hourly_batches(spark: SparkSession, feed_path: str, table_path: str) -> DataFrame:
@@ -148,11 +123,12 @@ def merge_hourly_batches(spark: SparkSession, feed_path: str, table_path: str) -
     feed = spark.read.schema(FEED_POSTS).parquet(feed_path)
     hour_no = F.floor(F.unix_seconds(F.col("received_ts")) / 3600)
     hours = sorted(r[0] for r in feed.select(hour_no.alias("h")).distinct().collect())
+    passed_on = PassedOnPosts(spark, table_path)
     for hour in hours:
         start = F.timestamp_seconds(F.lit(hour * 3600))
         end = F.timestamp_seconds(F.lit((hour + 1) * 3600))
         batch = feed.where((F.col("received_ts") >= start) & (F.col("received_ts") < end))
-        merge_batch(spark, batch, hour, table_path)
+        merge_batch(spark, batch, hour, table_path, passed_on)
     return read_posts_table(spark, table_path)
 
 
@@ -162,5 +138,10 @@ def read_posts_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_merged(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Rows written by :func:`merge_once` under ``root`` (all merged batches)."""
-    return spark.read.schema(schema).parquet(f"{root}/batch_id=*")
+    """Rows written by :func:`merge_once` under ``root`` (all merged batches); none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/batch_id=*")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from textpulse.sources.passed_on import PassedOnPosts
 from textpulse.sources.posts import merge_once
 from textpulse.sources.tables import FEED_POSTS
 
@@ -89,9 +90,14 @@ def once_per_post_sink(
     and recorded in a ledger so a replayed batch changes nothing.
     """
     spark = stream.sparkSession
+    passed_on = PassedOnPosts(spark, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_once(spark, batch, batch_id, root, build)
+        batch.persist()
+        try:
+            merge_once(spark, batch, batch_id, root, build, passed_on)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return with_trigger(writer, settings).start()
@@ -125,7 +131,11 @@ def batch_folder_writer(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.persist()
+        try:
+            build(batch).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 
