@@ -15,8 +15,10 @@ from textpulse.llm import (
     packing,
     quality_model,
     quality_rules,
+    ranked_search,
     repeated_passages,
     sharding,
+    source_divergence,
     token_files,
     vector_search,
 )
@@ -172,3 +174,14 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passage_free_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one holds, and what was removed."""
     return repeated_passages.cut_repeated_passages(documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def source_wording(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the wording of every source lies from each other source of its language, and its typical terms."""
+    return source_divergence.compare_sources(documents(spark, tables_dir))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return ranked_search.search(documents(spark, tables_dir), items, k=10)
