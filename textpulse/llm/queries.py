@@ -13,6 +13,7 @@ from textpulse.llm import (
     licenses,
     near_copies,
     packing,
+    personal_data,
     quality_model,
     quality_rules,
     ranked_search,
@@ -185,3 +186,21 @@ def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     return ranked_search.search(documents(spark, tables_dir), items, k=10)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where personal data, and the words that reveal it, stand in every document."""
+    found = personal_data.hide_personal_data(documents(spark, tables_dir).select("doc_id", "text"))
+
+    def listed(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(of(*personal_data.KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
