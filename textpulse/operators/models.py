@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from textpulse.operators.features import MIN_DOC_FREQ, WIDTH
 
-#: Training fails with more distinct labels than this: they are then not classes.
+#: Training fails with more distinct labels than this, unless a job sets its own number.
 MAX_CLASSES = 1000
 #: Partitions of training rows unless a job sets its own number.
 TRAINING_PARTITIONS = 16
@@ -62,11 +62,11 @@ class TooManyClassesError(ValueError):
     """Raised when the training labels hold more distinct values than supported."""
 
 
-def training_classes(train: DataFrame) -> list[float]:
-    """Distinct label values of the training rows, ascending (bounded by a check)."""
-    rows = train.select("label").distinct().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise TooManyClassesError(f"more than {MAX_CLASSES} distinct labels")
+def training_classes(train: DataFrame, max_classes: int = MAX_CLASSES) -> list[float]:
+    """Distinct label values of the training rows, ascending; an error beyond ``max_classes``."""
+    rows = train.select("label").distinct().limit(max_classes + 1).collect()
+    if len(rows) > max_classes:
+        raise TooManyClassesError(f"more than {max_classes} distinct labels")
     return sorted(float(r["label"]) for r in rows)
 
 
@@ -124,9 +124,11 @@ def naive_bayes_pipeline(
     return Pipeline(stages=stages)
 
 
-def fit_naive_bayes(train: DataFrame, partitions: int = TRAINING_PARTITIONS, **settings) -> PipelineModel:
+def fit_naive_bayes(
+    train: DataFrame, partitions: int = TRAINING_PARTITIONS, max_classes: int = MAX_CLASSES, **settings
+) -> PipelineModel:
     """Fit the Naive Bayes pipeline on training rows holding ``text`` and ``label``."""
-    classes = training_classes(train)
+    classes = training_classes(train, max_classes)
     return naive_bayes_pipeline(classes, **settings).fit(with_class_index(spread(train, partitions), classes))
 
 

@@ -198,7 +198,7 @@ def window_top_merged(sliding: DataFrame, k: int = TOP_K) -> DataFrame:
     every task and window only k ranked tags travel.
     """
     group = ["window_start", "window_end"]
-    topics = sliding.groupBy(*group).agg(F.count(F.lit(1)).alias("topics"))
+    topics = sliding.groupBy(*group).agg(F.count("n").alias("topics"))  # reads n, so that both sides share the counts
     ranked = top_k_per_group(sliding, group, "tag", k).join(topics, group)
     merged = merge_sound_alikes(ranked, [*group, "topics"])
     return merged.select(*group, "topics", "rank", "label", "n")

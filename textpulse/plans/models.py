@@ -9,15 +9,15 @@ fresh folder of the shared checkpoint location.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions.text import space_split
-from textpulse.operators import features, metrics, models
+from textpulse.operators import features, metrics, models, tuning
 from textpulse.session import run_dir
 from textpulse.sources.corpus import parse_corpus, with_split
 from textpulse.sources.posts import first_deliveries, utc_hour
@@ -36,6 +36,7 @@ class NaiveBayesSettings:
     seed: int = 11
     min_doc_freq: int = features.MIN_DOC_FREQ
     smoothing: float = 1.0
+    max_classes: int = models.MAX_CLASSES
 
 
 TFIDF = NaiveBayesSettings()
@@ -86,6 +87,7 @@ def fit_naive_bayes(train: DataFrame, settings: NaiveBayesSettings) -> PipelineM
     try:
         return models.fit_naive_bayes(
             rows,
+            max_classes=settings.max_classes,
             width=settings.width,
             idf=settings.idf,
             min_doc_freq=settings.min_doc_freq,
@@ -124,6 +126,47 @@ def naive_bayes_job(
     return spark.read.parquet(f"{output_dir}/metrics")
 
 
+@dataclass(frozen=True)
+class TuningSettings:
+    """What the tuning job tries: every width with every smoothing, over so many folds."""
+
+    widths: tuple[int, ...] = (1000, 10_000, 100_000)
+    smoothings: tuple[float, ...] = (0.1, 1.0, 10.0)
+    folds: int = 5
+
+
+def tuning_job(
+    spark: SparkSession,
+    lines_path: str,
+    output_dir: str,
+    settings: TuningSettings = TuningSettings(),
+    model_settings: NaiveBayesSettings = TFIDF,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Choose width and smoothing of the TF-IDF classifier by cross-validation on the training rows.
+
+    Returns ``buckets, smoothing, correct, total, best``. Most correct predictions win, then
+    fewer buckets, then less smoothing. Writes ``rejects``, ``scores`` and ``model``, the best
+    setting fitted on all training rows, under ``output_dir``; outputs of an earlier run are
+    replaced only with ``overwrite``. Held-out rows play no part.
+    """
+    train, _ = split_corpus(
+        spark, lines_path, output_dir, model_settings.train_below, model_settings.seed, overwrite
+    )
+    fold = (F.col("bucket") % settings.folds).alias("fold")
+    examples = train.select("line_id", "label", fold, space_split(F.col("text")).alias("tokens"))
+    scores = tuning.cross_validate(examples, settings.widths, settings.smoothings, model_settings.min_doc_freq)
+    best_first = Window.orderBy(F.desc("correct"), "buckets", "smoothing")
+    ranked = scores.withColumn("best", F.row_number().over(best_first) == 1)
+    ranked.write.mode(_mode(overwrite)).parquet(f"{output_dir}/scores")
+    table = spark.read.parquet(f"{output_dir}/scores")
+    best = table.where("best").first()
+    if best is not None:
+        chosen = replace(model_settings, width=best["buckets"], smoothing=best["smoothing"])
+        save(fit_naive_bayes(train, chosen), f"{output_dir}/model", overwrite)
+    return table
+
+
 def forest_job(
     spark: SparkSession,
     lines_path: str,
@@ -188,6 +231,11 @@ def nb_tfidf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return naive_bayes_job(spark, _lines(tables_dir), run_dir(spark, "nb_tfidf"), TFIDF)
 
 
+def nb_tuning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of buckets and smoothing of the TF-IDF classifier, chosen by cross-validation."""
+    return tuning_job(spark, _lines(tables_dir), run_dir(spark, "nb_tuning"))
+
+
 def nb_tf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-count Naive Bayes with the 80/20 split."""
     return naive_bayes_job(spark, _lines(tables_dir), run_dir(spark, "nb_tf"), RAW_TF, save_model=False)
