@@ -7,6 +7,7 @@ import glob
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,8 +20,8 @@ from textpulse.sources import passed_on
 from textpulse.sources.passed_on import FAN, PassedOnPosts, live_tables
 from textpulse.sources.posts import first_deliveries, merge_batch, read_merged, read_posts_table
 from textpulse.sources.tables import FEED_POSTS
-from textpulse.streaming import jobs
-from textpulse.streaming.common import StreamSettings, finish, read_posts
+from textpulse.streaming import jobs, panes
+from textpulse.streaming.common import StreamSettings, finish, read_batch_folders, read_posts
 
 T0 = utc("2024-01-01 00:00:00")
 
@@ -65,7 +66,7 @@ def test_sliding_counts_stream_closes_windows_and_drops_late_rows(spark):
     finish(jobs.sliding_counts_stream(spark, landing, f"{base}/out", f"{base}/cp", settings))
     land(spark, landing, late)
     finish(jobs.sliding_counts_stream(spark, landing, f"{base}/out", f"{base}/cp", settings))
-    got = spark.read.schema(jobs.WINDOW_COUNTS).parquet(f"{base}/out")
+    got = read_batch_folders(spark, f"{base}/out", jobs.WINDOW_COUNTS)
 
     # The late post 6 is behind the watermark when read (max ts then is minute 23).
     kept = [r for r in early + later + late if r[0] != 6]
@@ -198,3 +199,64 @@ def test_an_empty_feed_gives_empty_posts(spark):
     feed = write_tables(spark, feed_posts=[])
     assert stream_plans.post_ingest(spark, feed).count() == 0
     assert stream_plans.posts_merge(spark, feed).count() == 0
+
+
+def window_posts():
+    """Invented posts in three files: bursts, a silent hour and repeated deliveries, in order of arrival."""
+    tags = ["#sunny", "#suny", "#rain", "#snowy", "#wind of #rain"]
+    rows = [post(n, n % 40 * 0.35, tags[n % 5], lang="en" if n % 7 else "fr", received_delay=0.2) for n in range(90)]
+    rows += [post(n + 90, 80 + n * 0.5, tags[n % 4], received_delay=0.2) for n in range(30)]
+    rows += [post(95, 82.5, "#again", received_delay=20), post(200, 102, "no tag"), post(201, 102.1, None)]
+    rows.sort(key=lambda row: row[2])
+    return [rows[:50], rows[50:100], rows[100:]]
+
+
+@pytest.mark.parametrize(
+    "job, schema, build",
+    [
+        (jobs.sliding_counts_stream, jobs.WINDOW_COUNTS, lambda counts: counts),
+        (jobs.trend_report_stream, jobs.TREND_REPORT, trends.window_top_merged),
+        (jobs.phonetic_trend_stream, jobs.PHONETIC_TREND, trends.window_top_codes),
+        (jobs.arrival_trend_stream, jobs.TREND_REPORT, trends.window_top_merged),
+    ],
+)
+def test_window_streams_restart_after_every_file(spark, job, schema, build):
+    landing, base = tempfile.mkdtemp(prefix="landing-"), run_dir(spark, "test_windows")
+    files = window_posts()
+    for rows in files:
+        land(spark, landing, rows)
+        finish(job(spark, landing, f"{base}/out", f"{base}/cp", StreamSettings(available_now=True)))
+    got = read_batch_folders(spark, f"{base}/out", schema)
+
+    time, delay = ("received_ts", 0) if job is jobs.arrival_trend_stream else ("ts", 10)
+    posts = first_deliveries(spark.createDataFrame(sum(files, []), FEED_POSTS)).where("user_lang = 'en'")
+    counts = trends.sliding_counts(trends.post_tags(posts.withColumn("ts", F.col(time)), ["ts"]))
+    latest = max(row[2 if delay == 0 else 1] for row in sum(files, []))
+    expected = build(counts.where(F.col("window_end") <= F.lit(latest - dt.timedelta(minutes=delay))))
+    if delay == 0:
+        ends = [row[0] for row in got.select("window_end").distinct().orderBy("window_end").collect()]
+        assert {after - before for before, after in zip(ends, ends[1:])} == {dt.timedelta(seconds=10)}
+        silent = got.where("rank = 0")
+        assert silent.count() > 100 and silent.where("label = '' AND n = 0 AND topics = 0").count() == silent.count()
+        got = got.where("rank > 0")
+    assert got.count() > 100
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_window_batch_that_runs_again_changes_nothing(spark, monkeypatch):
+    landing, base = tempfile.mkdtemp(prefix="landing-"), run_dir(spark, "test_again")
+    settings = StreamSettings(available_now=True)
+    first, second, third = window_posts()
+    land(spark, landing, first + second)
+    finish(jobs.sliding_counts_stream(spark, landing, f"{base}/out", f"{base}/cp", settings))
+    land(spark, landing, third)
+    whole = panes.progress_path
+    monkeypatch.setattr(panes, "progress_path", lambda out, batch: whole(out, batch) if batch == 0 else 1 / 0)
+    with pytest.raises(StreamingQueryException):  # stops once its windows are written
+        finish(jobs.sliding_counts_stream(spark, landing, f"{base}/out", f"{base}/cp", settings))
+    monkeypatch.setattr(panes, "progress_path", whole)
+    before = read_batch_folders(spark, f"{base}/out", jobs.WINDOW_COUNTS).toPandas()
+    finish(jobs.sliding_counts_stream(spark, landing, f"{base}/out", f"{base}/cp", settings))
+    after = read_batch_folders(spark, f"{base}/out", jobs.WINDOW_COUNTS).toPandas()
+    order = ["window_start", "tag"]
+    assert before.sort_values(order, ignore_index=True).equals(after.sort_values(order, ignore_index=True))

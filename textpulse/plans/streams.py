@@ -24,6 +24,7 @@ from textpulse.streaming.common import StreamSettings, finish, read_batch_folder
 FEED_FILE = "feed_posts.parquet"
 BACKFILL = StreamSettings(file_glob=FEED_FILE, available_now=True)
 POST_COLUMNS = "post_id, ts, received_ts, user_id, user_lang, text"
+ARRIVED_TOP = WINDOW_TOP.replace("SELECT * FROM feed_posts", "SELECT * REPLACE (received_ts AS ts) FROM feed_posts", 1)
 CLOSED = "window_end <= (SELECT make_timestamp(epoch_us(max(ts)) - 600000000) FROM feed_posts)"
 
 
@@ -75,7 +76,7 @@ def sliding_tag_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     """Sliding 10-minute tag counts maintained over the post stream, closed windows only."""
     out, checkpoint = _run(spark, "sliding_tag_counts_stream")
     finish(jobs.sliding_counts_stream(spark, tables_dir, out, checkpoint, BACKFILL))
-    return spark.read.schema(jobs.WINDOW_COUNTS).parquet(out)
+    return read_batch_folders(spark, out, jobs.WINDOW_COUNTS)
 
 
 TREND_REPORT_STREAM_SQL = f"WITH {WINDOW_TOP} SELECT * FROM wranked WHERE {CLOSED}"
@@ -88,6 +89,23 @@ def trend_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batch_folders(spark, out, jobs.TREND_REPORT)
 
 
+ARRIVAL_TREND_STREAM_SQL = f"""WITH {ARRIVED_TOP},
+reports AS (
+    SELECT make_timestamp(e * 10000000) AS window_end FROM (
+        SELECT unnest(range(epoch_us(min(received_ts)) // 10000000 + 1, epoch_us(max(received_ts)) // 10000000 + 1)) AS e
+        FROM feed_posts))
+SELECT window_end - INTERVAL 10 MINUTE AS window_start, window_end, coalesce(topics, 0) AS topics,
+       coalesce(rank, 0) AS rank, coalesce(label, '') AS label, coalesce(n, 0) AS n
+FROM reports LEFT JOIN wranked USING (window_end)"""
+
+
+def arrival_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top ten hashtags of the last 10 minutes' arrivals every 10 seconds, silence included."""
+    out, checkpoint = _run(spark, "arrival_trend_stream")
+    finish(jobs.arrival_trend_stream(spark, tables_dir, out, checkpoint, BACKFILL))
+    return read_batch_folders(spark, out, jobs.TREND_REPORT)
+
+
 PHONETIC_TREND_STREAM_SQL = f"""WITH {SLIDING},
 {coded_labels_sql("SELECT * FROM sliding", ["window_start", "window_end"])}
 SELECT window_start, window_end,

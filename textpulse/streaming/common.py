@@ -2,10 +2,9 @@
 
 Sources are folders where post files land. Every stream reads them with the
 declared schema, and every query keeps its progress in a checkpoint folder, so a
-query stopped after any micro-batch resumes where it left off. Sinks are either the
-Parquet file sink (exactly-once through its own commit log) or ``foreachBatch``
-writers that put each micro-batch in its own folder with overwrite, so a batch
-replayed after a failure rewrites the same rows instead of adding them twice.
+query stopped after any micro-batch resumes where it left off. ``foreachBatch`` writers
+put each micro-batch in its own folder with overwrite, so a batch replayed after a
+failure rewrites the same rows instead of adding them twice.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -33,7 +31,8 @@ class StreamSettings:
     ``file_glob`` limits the source folder to matching file names;
     ``max_files_per_trigger`` bounds each micro-batch; ``available_now`` processes
     everything that has landed and stops (backfills and tests), otherwise the
-    query triggers every ``trigger_interval``.
+    query triggers every ``trigger_interval``. Windows close ``watermark_seconds`` behind
+    the latest post; with ``by_arrival`` they follow the time of arrival instead.
     """
 
     file_glob: str | None = None
@@ -41,10 +40,7 @@ class StreamSettings:
     available_now: bool = False
     trigger_interval: str = TRIGGER
     watermark_seconds: int = WATERMARK_SECONDS
-
-    @property
-    def watermark(self) -> str:
-        return f"{self.watermark_seconds} seconds"
+    by_arrival: bool = False
 
 
 def read_posts(spark: SparkSession, input_dir: str, settings: StreamSettings) -> DataFrame:
@@ -57,24 +53,6 @@ def read_posts(spark: SparkSession, input_dir: str, settings: StreamSettings) ->
     return reader.parquet(input_dir)
 
 
-def watermarked_posts(posts: DataFrame, settings: StreamSettings, columns: list[str]) -> DataFrame:
-    """``post_id, ts, *columns`` with a watermark on ``ts``, each post once as its first delivery.
-
-    Copies of a post that land before the watermark passes its ``ts`` are merged
-    into the earliest-received one (an append-mode aggregate keyed by post id and
-    ``ts``, emitted once the watermark passes); copies landing later are behind the
-    watermark and dropped as late. Only ``columns`` are held in state.
-
-    Spark counts whole milliseconds for the watermark and drops rows at or before it.
-    Times are therefore moved to the end of their millisecond, which leaves the watermark
-    and the windows as they are and keeps posts that lie exactly on the watermark.
-    """
-    end_of_millisecond = F.timestamp_micros(F.unix_millis("ts") * 1000 + 999)
-    marked = posts.withColumn("ts", end_of_millisecond).withWatermark("ts", settings.watermark)
-    firsts = marked.groupBy("post_id", "ts").agg(F.min_by(F.struct(*columns), "received_ts").alias("_first"))
-    return firsts.select("post_id", "ts", "_first.*").dropDuplicatesWithinWatermark(["post_id"])
-
-
 def once_per_post_sink(
     stream: DataFrame,
     build: Callable[[DataFrame], DataFrame] | None,
@@ -109,54 +87,6 @@ def with_trigger(writer: DataStreamWriter, settings: StreamSettings) -> DataStre
     return writer.trigger(processingTime=settings.trigger_interval)
 
 
-def parquet_sink(
-    stream: DataFrame, out_dir: str, checkpoint: str, settings: StreamSettings, mode: str = "append"
-) -> StreamingQuery:
-    """Start ``stream`` into a Parquet folder with exactly-once commits."""
-    writer = (
-        stream.writeStream.format("parquet")
-        .outputMode(mode)
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, settings).start()
-
-
-def batch_folder_writer(
-    build: Callable[[DataFrame], DataFrame], out_dir: str
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``build(batch)`` to ``out_dir/batch_id=<id>``.
-
-    Overwriting the batch's own folder makes a replayed batch idempotent.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            build(batch).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    return write
-
-
-def foreach_batch_sink(
-    stream: DataFrame,
-    build: Callable[[DataFrame], DataFrame],
-    out_dir: str,
-    checkpoint: str,
-    settings: StreamSettings,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Start ``stream`` with an idempotent per-batch folder writer."""
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_folder_writer(build, out_dir))
-    )
-    return with_trigger(writer, settings).start()
-
-
 def read_batch_folders(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
     """All rows written by a per-batch folder sink (the batch column dropped)."""
     return spark.read.schema(schema).parquet(f"{out_dir}/batch_id=*")

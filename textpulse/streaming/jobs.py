@@ -7,9 +7,8 @@ repeating rows.
 
 * ``ingest_stream`` lands each post once into the posts table.
 * ``sliding_counts_stream`` appends each closed 10-minute window's tag counts.
-* ``trend_report_stream`` and ``phonetic_trend_stream`` rank every closed window
-  inside ``foreachBatch`` (ranking functions are not allowed on a stream itself);
-  append mode hands over each window exactly once and whole.
+* ``trend_report_stream`` and ``phonetic_trend_stream`` rank every closed window.
+  ``arrival_trend_stream`` does so by the time of arrival, silent windows included.
 * ``ingest_stream``, ``keyword_posts_stream``, ``sentiment_stream`` and
   ``classifier_stream`` merge every micro-batch exactly once (earliest copy per
   post, posts seen in earlier batches left out), then apply a per-row filter,
@@ -20,6 +19,7 @@ repeating rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,17 +31,14 @@ from textpulse.functions.text import letters_clean
 from textpulse.operators import sentiment, trends
 from textpulse.sources.keywords import mention_pattern, normalised_keywords
 from textpulse.sources.lexicon import load_lexicon
-from textpulse.sources.posts import english
 from textpulse.sources.tables import LEXICON_ENTRIES, TRACKED_KEYWORDS
 from textpulse.streaming.common import (
     StreamSettings,
-    foreach_batch_sink,
     once_per_post_sink,
-    parquet_sink,
     read_posts,
-    watermarked_posts,
     with_trigger,
 )
+from textpulse.streaming.panes import window_stream
 
 WINDOW_COUNTS = T.StructType(
     [
@@ -81,49 +78,43 @@ def ingest_stream(
     return once_per_post_sink(read_posts(spark, input_dir, settings), None, table_dir, checkpoint, settings)
 
 
-def closed_window_counts(spark: SparkSession, input_dir: str, settings: StreamSettings) -> DataFrame:
-    """English hashtag counts per sliding 10-minute window, emitted once closed.
-
-    Occurrences are counted per 10-second pane first; only the pane counts are
-    spread over the 60 windows that contain each pane (chained append-mode
-    aggregations), so window state grows with distinct tags per pane, not with
-    occurrences.
-    """
-    tagged = read_posts(spark, input_dir, settings).withColumn("tags", trends.text_tags(F.col("text")))
-    posts = english(watermarked_posts(tagged, settings, ["user_lang", "tags"]))
-    tags = posts.select("ts", F.explode("tags").alias("tag"))
-    panes = tags.groupBy(F.window("ts", trends.PANE).alias("p"), "tag").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    window = F.window(F.window_time("p"), trends.WINDOW, trends.PANE)
-    counts = panes.groupBy(window.alias("w"), "tag").agg(F.sum("n").alias("n"))
-    return counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "n"
-    )
-
-
 def sliding_counts_stream(
     spark: SparkSession, input_dir: str, out_dir: str, checkpoint: str, settings: StreamSettings
 ) -> StreamingQuery:
-    """Append the tag counts of every closed window to a Parquet table."""
-    counts = closed_window_counts(spark, input_dir, settings)
-    return parquet_sink(counts, out_dir, checkpoint, settings)
+    """Append the tag counts of every closed window to a table."""
+    return window_stream(read_posts(spark, input_dir, settings), lambda counts: counts, out_dir, checkpoint, settings)
 
 
 def trend_report_stream(
     spark: SparkSession, input_dir: str, out_dir: str, checkpoint: str, settings: StreamSettings
 ) -> StreamingQuery:
     """Per closed window: top ten tags merged by sound, with the topic total."""
-    counts = closed_window_counts(spark, input_dir, settings)
-    return foreach_batch_sink(counts, trends.window_top_merged, out_dir, checkpoint, settings)
+    return window_stream(read_posts(spark, input_dir, settings), trends.window_top_merged, out_dir, checkpoint, settings)
 
 
 def phonetic_trend_stream(
     spark: SparkSession, input_dir: str, out_dir: str, checkpoint: str, settings: StreamSettings
 ) -> StreamingQuery:
     """Per closed window: the ten largest sound-alike groups over all spellings."""
-    counts = closed_window_counts(spark, input_dir, settings)
-    return foreach_batch_sink(counts, trends.window_top_codes, out_dir, checkpoint, settings)
+    return window_stream(read_posts(spark, input_dir, settings), trends.window_top_codes, out_dir, checkpoint, settings)
+
+
+def arrival_trend_stream(
+    spark: SparkSession, input_dir: str, out_dir: str, checkpoint: str, settings: StreamSettings
+) -> StreamingQuery:
+    """The trend report of the posts that arrived in the last 10 minutes, every 10 seconds.
+
+    A window without hashtags is one row with rank 0, so that silence can be told from a
+    report that is missing. Posts have to be read in the order of their arrival.
+    """
+
+    def with_silence(report: DataFrame, windows: DataFrame) -> DataFrame:
+        joined = windows.join(report, ["window_start", "window_end"], "left")
+        return joined.fillna({"topics": 0, "rank": 0, "label": "", "n": 0})
+
+    posts = read_posts(spark, input_dir, settings)
+    by_arrival = replace(settings, by_arrival=True)
+    return window_stream(posts, trends.window_top_merged, out_dir, checkpoint, by_arrival, with_silence)
 
 
 class TrackedKeywords:
