@@ -22,22 +22,80 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: License notices and opening sentences of licenses.
+#: License names, notices and short identifiers. Nothing may stand in them that narrows the
+#: license: a version or a region is spelled out, never left free.
 NOTICES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software "
-    "[ and associated documentation files ] [ the software ] to deal in the software without restriction": "mit",
     "licensed under the apache license version 2 [ 0 ] [ the license ]": "apache-2",
     "gnu general public license [ as published by the free software foundation ] [ either ] version 2": "gpl-2",
     "gnu general public license [ as published by the free software foundation ] [ either ] version 3": "gpl-3",
+    "gnu general public license v2": "gpl-2",
+    "gnu general public license v3": "gpl-3",
+    "gpl 2 0": "gpl-2",
+    "gpl 3 0": "gpl-3",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license [ version ] [ v ] 2": "mpl-2",
-    "redistribution and use in source and binary forms with or without modification are permitted "
-    "provided that the following conditions are met": "bsd",
     "redistributions of source code must retain the {2} copyright notice": "bsd",
-    "licensed under [ the ] [ creative commons ] cc by sa": "cc-by-sa",
-    "creative commons attribution [ {2} international ] [ public ] license": "cc-by",
-    "creative commons attribution noncommercial [ {2} international ] [ public ] license": "cc-by-nc",
+    "spdx license identifier mit": "mit",
+    "spdx license identifier apache 2 0": "apache-2",
+    "spdx license identifier bsd 2 clause": "bsd",
+    "spdx license identifier bsd 3 clause": "bsd",
+    "spdx license identifier mpl 2 0": "mpl-2",
+    "spdx license identifier isc": "isc",
+}
+#: The restrictions of Creative Commons licenses, as their names and as their codes spell them.
+CREATIVE_COMMONS = {
+    "by": ("", "by"),
+    "by-sa": ("sharealike", "by sa"),
+    "by-nd": ("noderivatives", "by nd"),
+    "by-nc": ("noncommercial", "by nc"),
+    "by-nc-sa": ("noncommercial sharealike", "by nc sa"),
+    "by-nc-nd": ("noncommercial noderivatives", "by nc nd"),
+}
+
+
+def creative_commons() -> dict[str, str]:
+    """Names and codes of all Creative Commons licenses, each with all of its restrictions."""
+    names = {}
+    for code, (restriction, short) in CREATIVE_COMMONS.items():
+        names |= {f"cc {short} {version}": f"cc-{code}" for version in ("4 0", "3 0", "2 0")}
+        for spelling in (restriction, restriction.replace("derivatives", "derivs"), restriction.replace("non", "non ")):
+            name = ["creative commons attribution", *spelling.split(), "[ 4 0 ] [ 3 0 ] [ 2 0 ] [ international ] [ unported ]"]
+            names[" ".join([*name, "[ public ] license"])] = f"cc-{code}"
+    return names
+
+
+NOTICES |= creative_commons()
+
+DISCLAIMER = (
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties "
+    "including but not limited to the implied warranties of merchantability and fitness for a particular purpose are "
+    "disclaimed in no event shall the copyright {2} or contributors be liable for any direct indirect incidental special "
+    "exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of "
+    "use data or profits or business interruption however caused and on any theory of liability whether in contract strict "
+    "liability or tort including negligence or otherwise arising in any way out of the use of this software even if "
+    "advised of the possibility of such damage"
+)
+#: Licenses as they stand in a LICENSE file, from the grant on: a text with one more condition is no match.
+WHOLE_TEXTS = {
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files the software to deal in the software without restriction including without limitation the "
+    "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+    "persons to whom the software is furnished to do so subject to the following conditions the above copyright notice "
+    "and this permission notice [ including the next paragraph ] shall be included in all copies or substantial portions "
+    "of the software the software is provided as is without warranty of any kind express or implied including but not "
+    "limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall "
+    "the authors or copyright holders be liable for any claim damages or other liability whether in an action of contract "
+    "tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software": "mit",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies the software is provided as "
+    "is and the author disclaims all warranties with regard to this software": "isc",
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met [ 1 ] redistributions of source code must retain the above copyright notice this list of "
+    "conditions and the following disclaimer [ 2 ] redistributions in binary form must reproduce the above copyright notice "
+    "this list of conditions and the following disclaimer in the documentation and or other materials provided with the "
+    "distribution [ [ 3 ] neither the name of {8} nor the names of its contributors may be used to endorse or promote "
+    f"products derived from this software without specific prior written permission ] {DISCLAIMER}": "bsd",
 }
 
 ANY = None

@@ -112,9 +112,9 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, n_grades: int, sample
     chosen = rated.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
 
     def fit(batches):
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        if not (filled := [batch for batch in batches if len(batch)]):
             return
+        table = pa.Table.from_batches(filled)
         order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
         rows = [np.asarray(row, np.int64) for row in table["buckets"].to_pylist()]
         buckets, model = fit_ordinal([rows[at] for at in order], table["grade"].to_numpy()[order], n_grades)

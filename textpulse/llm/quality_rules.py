@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 SPACE = "[ \\t-\\r]+"
 SYMBOLS = "[#*$%&|<>]+"
 WINDOW = 5
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of the languages below: English, French, German and Spanish.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "a an and are as at be by for from has have he in is it its not of on or that the they this to was were will with you "
     "au aux avec ce ces dans de des du elle en est et il je la le les leur mais ne nous on ou par pas pour que qui sa se ses "
@@ -27,19 +28,23 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """A text of ``min_words`` or more fails when ``measure`` lies below ``low`` or above ``high``."""
+    """A text of ``min_words`` or more fails when ``measure`` lies below ``low`` or above ``high``.
+
+    With ``languages``, the rule holds only for documents whose ``lang`` is one of them.
+    """
 
     measure: str
     low: float | None = None
     high: float | None = None
     min_words: int = 0
+    languages: tuple[str, ...] = ()
 
 
 RULES = (
     Rule("mean_word_length", 2, 20),
     Rule("symbol_ratio", high=0.25),
     Rule("exclamation_ratio", high=0.3),
-    Rule("stop_word_ratio", low=0.03, min_words=20),
+    Rule("stop_word_ratio", low=0.03, min_words=20, languages=STOP_WORD_LANGUAGES),
     Rule("duplicate_line_ratio", high=0.5),
 )
 
@@ -113,6 +118,18 @@ def out_of_bounds(value: Column, rule: Rule) -> Column:
     return below if rule.high is None else below | (value > rule.high)
 
 
+def applies(rule: Rule, docs: DataFrame) -> Column:
+    """Whether a rule holds for a document. One of unknown language has only the rules for all languages."""
+    enough = F.col("n_words") >= rule.min_words
+    if not rule.languages:
+        return enough
+    if "lang" not in docs.columns:
+        return F.lit(False)
+    # Codes such as en-GB name a language and a region.
+    language = F.lower(F.substring_index(F.col("doc.lang").cast("string"), "-", 1))
+    return enough & F.coalesce(language.isin(*rule.languages), F.lit(False))
+
+
 def score_quality(
     docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = 10, max_repeat_percent: int = 20
 ) -> DataFrame:
@@ -123,7 +140,7 @@ def score_quality(
     columns stay together in the struct ``doc``, so any name may occur among them.
     """
     values = ratios()
-    failed = [F.when((F.col("n_words") >= rule.min_words) & out_of_bounds(values[rule.measure], rule), rule.measure) for rule in rules]
+    failed = [F.when(applies(rule, docs) & out_of_bounds(values[rule.measure], rule), rule.measure) for rule in rules]
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (
         measured(docs)

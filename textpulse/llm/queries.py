@@ -95,7 +95,7 @@ def token_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License mentions of every document: their places, labels and share of the text."""
     found = licenses.find_licenses(
-        documents(spark, tables_dir).select("doc_id", "text"), licenses.PHRASES | licenses.NOTICES
+        documents(spark, tables_dir).select("doc_id", "text"), licenses.PHRASES | licenses.NOTICES | licenses.WHOLE_TEXTS
     )
     phrases = F.filter("licenses", lambda place: place["template"].isin(list(licenses.PHRASES)))
     covered = F.array_distinct(
@@ -132,7 +132,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document and whether the rules keep it."""
-    return quality_rules.score_quality(documents(spark, tables_dir).select("doc_id", "text")).select(
+    return quality_rules.score_quality(documents(spark, tables_dir).select("doc_id", "text", "lang")).select(
         "doc.doc_id",
         "n_words",
         "word_chars",
