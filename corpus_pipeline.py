@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept and the folder of
 the tables, and returns a table. It is written as Parquet and read again for the next stage.
+
+Documents need ``doc_id`` and ``text``. Their other columns stay as they are, whatever their
+names; only ``n_chars`` follows the text. A document without a text, or with an empty one, does
+not pass the quality rules. No documents give no sequences.
 """
 
 from __future__ import annotations
@@ -13,6 +17,11 @@ from textpulse.llm import near_copies, quality_rules, queries, repeated_passages
 from textpulse.session import run_dir
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` beside the whole row, so that no result of a stage meets a column of its name."""
+    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+
+
 def keep_rule_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
     return quality_rules.keep_good_texts(docs)
@@ -21,7 +30,7 @@ def keep_rule_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_model_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model, fitted on the rated ones, finds poor or toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return queries.rated_quality(docs, labels).where("best_probability >= 0.5").select(*docs.columns)
+    return queries.rated_quality(packed(docs), labels).where("best_probability >= 0.5").select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,8 +40,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds too, and count the characters anew."""
-    clean = repeated_passages.cut_repeated_passages(docs)
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    clean = repeated_passages.cut_repeated_passages(packed(docs))
+    renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*(renewed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
