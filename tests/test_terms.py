@@ -7,41 +7,50 @@ import pytest
 from conftest import write_tables
 from textpulse.plans import terms
 
-# Invented for the test: stretched letters, sound-alike pairs and a pair that only shares
-# its code by accident.
-TERMS = ["Wow", "Woow", "Wooow", "Win", "Kofee", "Summmer", "Koffie", "Summer",
-         "RainyDay", "RainnyDay", "Pasta", "Post"]
+# Made up for the test: surnames that are textbook pairs of the code, one of them written three
+# ways, an accent that is no letter here, entries without any letter, and a null.
+ROWS = [
+    (5, "Tymczak"),
+    (9, "Rupert"),
+    (10, None),
+    (14, "Rubin"),
+    (17, " robert"),
+    (18, "42"),
+    (23, "Tomasek"),
+    (31, "\u00c9mile"),
+    (32, "#ROBERT!"),
+    (40, "Rupert"),
+    (44, ""),
+    (51, "Mila"),
+]
 
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    rows = [(i, t) for i, t in enumerate(TERMS)] + [(20, "#2016"), (21, None), (22, "!!!")]
-    return write_tables(spark, term_list=rows)
+    return write_tables(spark, term_list=ROWS[::-1])
 
 
 def test_clusters_keep_list_order(spark, tables):
     clusters = {r["code"]: (r["members"], r["n_terms"]) for r in terms.phonetic_clusters(spark, tables).collect()}
     assert clusters == {
-        "W000": ("Wow/Woow/Wooow", 3),
-        "W500": ("Win", 1),
-        "K100": ("Kofee/Koffie", 2),
-        "S560": ("Summmer/Summer", 2),
-        "R530": ("RainyDay/RainnyDay", 2),
-        "P230": ("Pasta/Post", 2),
-        "": ("#2016/!!!", 2),
+        "R163": ("Rupert/ robert/#ROBERT!/Rupert", 4),
+        "T522": ("Tymczak/Tomasek", 2),
+        "M400": ("\u00c9mile/Mila", 2),
+        "R150": ("Rubin", 1),
+        "": ("42/", 2),
     }
 
 
 def test_links_point_to_the_earliest_sound_alike(spark, tables):
-    links = {(r["first_id"], r["term_id"]) for r in terms.phonetic_links(spark, tables).collect()}
-    assert links == {(0, 1), (0, 2), (4, 6), (5, 7), (8, 9), (10, 11)}
+    links = {(r["first_id"], r["first_term"], r["term_id"]) for r in terms.phonetic_links(spark, tables).collect()}
+    assert links == {(9, "Rupert", 17), (9, "Rupert", 32), (9, "Rupert", 40), (5, "Tymczak", 23), (31, "\u00c9mile", 51)}
 
 
-def test_survivors_plus_links_are_all_terms(spark, tables):
-    kept = {r["term"] for r in terms.phonetic_dedup(spark, tables).collect()}
-    assert kept == {"Wow", "Win", "Kofee", "Summmer", "RainyDay", "Pasta", "#2016", "!!!"}
+def test_first_spellings_survive(spark, tables):
+    kept = sorted(r["term_id"] for r in terms.phonetic_dedup(spark, tables).collect())
+    assert kept == [5, 9, 14, 18, 31, 44]
     job = {r["code"]: r["survivor"] for r in terms.term_matching_job(spark, tables).collect()}
-    assert job["S560"] == "Summmer" and job[""] == "#2016"
+    assert job == {"R163": "Rupert", "T522": "Tymczak", "M400": "\u00c9mile", "R150": "Rubin", "": "42"}
 
 
 def test_members_span_many_chunks_in_order(spark):

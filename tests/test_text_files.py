@@ -98,6 +98,8 @@ def test_a_day_reported_again_replaces_its_rows_only(spark):
     assert report("2025-03-03", ["good acme #tea", "ACME"], out) == {"2025-03-03": (2, "#tea")}
     report("2025-03-04", ["acme"], out)
     assert report("2025-03-03", ["acme"], out) == {"2025-03-03": (1, None), "2025-03-04": (1, None)}
+    assert report("2025-03-03", ["nobody speaks of it"], out) == {"2025-03-04": (1, None)}
+    assert report("2025-03-03", ["nothing at all"], run_dir(spark, "silent-report")) == {}
 
 
 def test_related_words_are_ranked_by_similarity(spark, sf_small):

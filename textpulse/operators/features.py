@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.functions.hashing import sparse_entries
@@ -27,10 +27,30 @@ MIN_DOC_FREQ = 2
 BROADCAST_BUCKETS = 4_194_304
 
 
+def count_in_rows(rows: DataFrame, keys: Sequence[str], values: Column, name: str) -> DataFrame:
+    """``*keys, name, n``: how often each value stands in the array of a row.
+
+    The array is sorted, and runs of equal values are counted where the row lies, so nothing
+    is shuffled.
+    """
+    starts = F.transform("_sorted", lambda value, at: F.when((at == 0) | (value != F.get("_sorted", at - 1)), at))
+    runs = F.transform(
+        "_starts",
+        lambda start, at: F.struct(
+            F.get("_sorted", start).alias(name),
+            (F.coalesce(F.get("_starts", at + 1), F.size("_sorted")) - start).cast("long").alias("n"),
+        ),
+    )
+    return (
+        rows.select(*keys, F.array_sort(values).alias("_sorted"))
+        .withColumn("_starts", F.filter(starts, lambda start: start.isNotNull()))
+        .select(*keys, F.inline(runs))
+    )
+
+
 def ngram_rows(examples: DataFrame, tokens: str = "tokens", key: str = "line_id") -> DataFrame:
-    """Per example and distinct gram: ``key, gram, n`` over the full 1- to 3-gram bag."""
-    grams = examples.select(key, F.explode(word_ngrams(F.col(tokens))).alias("gram"))
-    return grams.groupBy(key, "gram").agg(F.count(F.lit(1)).alias("n"))
+    """Per example and distinct gram: ``key, gram, n`` over the full 1- to 3-gram bag. Each example is one row."""
+    return count_in_rows(examples, [key], word_ngrams(F.col(tokens)), "gram")
 
 
 def ngram_totals(rows: DataFrame) -> DataFrame:

@@ -53,6 +53,14 @@ def post_tags(posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def placed_tags(text: Column) -> Column:
+    """The hashtags of one text with their token positions, as an array of ``pos, tag``."""
+    tokens = F.transform(
+        space_split(ascii_clean(text)), lambda token, at: F.struct(at.cast("int").alias("pos"), token.alias("tag"))
+    )
+    return F.filter(tokens, lambda token: is_hashtag(token["tag"]))
+
+
 def text_tags(text: Column) -> Column:
     """The hashtags of one text in order, as an array."""
     return F.filter(space_split(ascii_clean(text)), is_hashtag)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions.text import WHITESPACE_CLASS, letters_clean, space_split
-from textpulse.operators import models, sentiment, trends
+from textpulse.operators import embeddings, models, sentiment, trends
 from textpulse.plans.attention import is_repost
 from textpulse.plans.models import WORD_VECTOR_PARTITIONS
 from textpulse.plans.oracle_sql import EN_TAGS, LETTERS_CLEAN, POSTS
@@ -102,7 +102,8 @@ def daily_report_job(
 ) -> DataFrame:
     """Write the daily keyword report, partitioned by day, and return the whole table.
 
-    Days that the feed covers replace their earlier rows in the table; other days stay.
+    Days that the feed covers replace their earlier rows in the table; other days stay. A day
+    without mentions is stored as one row without a keyword, which this function leaves out.
     """
     lists = load_lexicon(spark.read.schema(LEXICON_ENTRIES).parquet(lexicon_path))
     keywords = normalised_keywords(spark.read.schema(TRACKED_KEYWORDS).parquet(keywords_path))
@@ -141,15 +142,16 @@ def daily_report_job(
         F.min(F.struct((-F.col("n")).alias("less"), "tag"))["tag"].alias("top_tag")
     )
     share = F.col("posts") / F.sum("posts").over(Window.partitionBy("day"))
+    rows = report.withColumn("voice_share", share).join(top, ["day", "keyword"], "left")
     (
-        report.withColumn("voice_share", share)
-        .join(top, ["day", "keyword"], "left")
+        feed.select(utc_day(F.col("ts")).alias("day")).distinct()
+        .join(rows, "day", "left")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(output_path)
     )
-    return spark.read.parquet(output_path).select("day", *report.columns[1:], "voice_share", "top_tag")
+    return spark.read.schema(rows.schema).parquet(output_path).where("keyword IS NOT NULL").select(*rows.columns)
 
 
 def keyword_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,11 +165,20 @@ def keyword_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def post_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``tokens`` of every cleaned post, cut at white space."""
+    words = F.split("clean_text", f"[{WHITESPACE_CLASS}]+")
+    return cleaned_posts(spark, tables_dir).select(F.filter(words, lambda word: word != "").alias("tokens"))
+
+
+def post_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of all frequent words of posts, for vocabularies that no single process can hold."""
+    return embeddings.factorised_word_vectors(post_sentences(spark, tables_dir))
+
+
 def keyword_related_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten words used most like each tracked keyword, by word vectors of all posts."""
-    sentences = cleaned_posts(spark, tables_dir).select(
-        F.filter(F.split("clean_text", f"[{WHITESPACE_CLASS}]+"), lambda word: word != "").alias("tokens")
-    )
+    sentences = post_sentences(spark, tables_dir)
     folder = run_dir(spark, "post_word_vectors")
     models.word_vectors(sentences, partitions=WORD_VECTOR_PARTITIONS).write.parquet(folder)
     vectors = spark.read.parquet(folder)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions.text import letters_clean, space_split
 from textpulse.operators import metrics, sentiment, trends
+from textpulse.operators.features import count_in_rows
 from textpulse.plans.oracle_sql import EN_TAGS, LETTERS_CLEAN, POSTS
 from textpulse.sources.corpus import parse_corpus
 from textpulse.sources.keywords import keyword_mentions, normalised_keywords
@@ -149,9 +150,10 @@ SELECT token, count(*) AS n, count(DISTINCT post_id) AS posts FROM kept WHERE to
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies over all posts after cleaning and stop-word removal."""
-    kept = stopword_subtract(spark, tables_dir).where(F.col("token") != "")
-    per_post = kept.groupBy("token", "post_id").agg(F.count(F.lit(1)).alias("k"))
-    return per_post.groupBy("token").agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("posts"))
+    tokens = space_split(F.col("clean_text"))
+    per_post = count_in_rows(cleaned_posts(spark, tables_dir), ["post_id"], tokens, "token")
+    kept = sentiment.subtract_stop_tokens(per_post, lexicon(spark, tables_dir)).where(F.col("token") != "")
+    return kept.groupBy("token").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("posts"))
 
 
 LEXICON_SCORES_SQL = f"""WITH {CLEANED}, {LEXICON}, {scored_sql('cleaned', 'post_id')}

@@ -39,8 +39,14 @@ def english_posts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFr
 
 
 def english_tags(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
-    """Hashtag occurrences of English posts: ``post_id, *keep, pos, tag``."""
-    return trends.post_tags(english_posts(spark, tables_dir, "text", *keep), keep)
+    """Hashtag occurrences of English posts: ``post_id, *keep, pos, tag``.
+
+    Hashtags are taken out of every delivery, so that no text has to be shuffled to find the
+    first one of each post.
+    """
+    tags = F.when(F.col("user_lang") == "en", trends.placed_tags(F.col("text")))
+    feed = read_table(spark, tables_dir, "feed_posts").withColumn("tags", tags)
+    return first_deliveries(feed, ["tags", *keep]).select("post_id", *keep, F.inline("tags"))
 
 
 def english_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.functions.text import WHITESPACE_CLASS, letters_clean
 from textpulse.operators import sentiment
+from textpulse.operators.features import count_in_rows
 from textpulse.plans.oracle_sql import LETTERS_CLEAN
 from textpulse.plans.sentiment import LEXICON, WS, scored_sql
 from textpulse.session import run_dir
@@ -46,13 +47,15 @@ def build_word_lists(
     rejects.write.parquet(f"{output_dir}/rejects")
     cleaned = accepted.where("label IN (0, 1)").withColumn("clean_text", letters_clean(F.col("text")))
     texts = sentiment.remove_stop_words(cleaned, load_lexicon(entries), "line_id")
-    words = texts.select("line_id", "label", F.explode(F.split("filtered_text", f"[{WHITESPACE_CLASS}]+")).alias("word"))
+    words = count_in_rows(texts, ["label"], F.split("filtered_text", f"[{WHITESPACE_CLASS}]+"), "word")
+
+    def occurrences(label: int) -> Column:
+        return F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
+
     counts = (
         words.where("word != ''")
-        .groupBy("word", "line_id")
-        .agg(F.count_if(F.col("label") == 1).alias("positive"), F.count_if(F.col("label") == 0).alias("negative"))
         .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("examples"), F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
+        .agg(F.count(F.lit(1)).alias("examples"), occurrences(1).alias("positive"), occurrences(0).alias("negative"))
         .where(F.col("examples") >= least_examples)
     )
     sums = counts.agg(
