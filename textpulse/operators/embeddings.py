@@ -43,7 +43,7 @@ def factorised_word_vectors(
     size: int = 100,
     window: int = 5,
     min_count: int = 5,
-    iterations: int = 8,
+    iterations: int = 5,
     blocks: int = 16,
     seed: int = 11,
 ) -> DataFrame:
