@@ -10,16 +10,21 @@ not pass the quality rules. No documents give no sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.llm import near_copies, quality_rules, queries, repeated_passages
 from textpulse.session import run_dir
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` beside the whole row, so that no result of a stage meets a column of its name."""
-    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+def set_aside(docs: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """``docs`` with other names for all columns but ``doc_id`` and ``text``, and how to get each back.
+
+    No result of an operator can so replace a column of its name.
+    """
+    names = {name: name if name in ("doc_id", "text") else f"own_{at}" for at, name in enumerate(docs.columns)}
+    renamed = docs.select(*(docs[name].alias(other) for name, other in names.items()))
+    return renamed, {name: F.col(other).alias(name) for name, other in names.items()}
 
 
 def keep_rule_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,7 +35,8 @@ def keep_rule_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_model_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model, fitted on the rated ones, finds poor or toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return queries.rated_quality(packed(docs), labels).where("best_probability >= 0.5").select("doc.*")
+    renamed, columns = set_aside(docs)
+    return queries.rated_quality(renamed, labels).where("best_probability >= 0.5").select(*columns.values())
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,9 +46,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds too, and count the characters anew."""
-    clean = repeated_passages.cut_repeated_passages(packed(docs))
-    renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return clean.select(*(renewed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))
+    renamed, columns = set_aside(docs)
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast("long").alias("n_chars")
+    return repeated_passages.cut_repeated_passages(renamed).select(*columns.values())
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
