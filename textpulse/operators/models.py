@@ -76,7 +76,8 @@ def with_class_index(df: DataFrame, classes: list[float]) -> DataFrame:
     return df.withColumn("label_index", (position - 1).cast("double"))
 
 
-def _label_mapping(classes: list[float]) -> SQLTransformer:
+def label_mapping(classes: list[float]) -> SQLTransformer:
+    """SQL stage adding ``predicted_label``, the label value of ``class_index``."""
     values = ", ".join(f"CAST({c!r} AS DOUBLE)" for c in classes)
     return SQLTransformer(
         statement=(
@@ -120,7 +121,7 @@ def naive_bayes_pipeline(
             modelType="multinomial",
         )
     )
-    stages.append(_label_mapping(classes))
+    stages.append(label_mapping(classes))
     return Pipeline(stages=stages)
 
 
@@ -216,8 +217,7 @@ def fit_forest(
     return PipelineModel(stages=[*weighting.stages, *forest.stages])
 
 
-def word_vectors(
-    sentences: DataFrame,
+def skip_gram(
     size: int = 100,
     window: int = 5,
     min_count: int = 5,
@@ -225,13 +225,13 @@ def word_vectors(
     step: float = 0.025,
     seed: int = SEED,
     partitions: int = TRAINING_PARTITIONS,
-) -> DataFrame:
-    """Skip-gram embeddings of the ``tokens`` arrays: ``word, vector`` as doubles.
+) -> Word2Vec:
+    """Skip-gram estimator over ``tokens`` arrays.
 
     Partitions are trained apart and averaged: more of them train faster, fewer give
     better vectors.
     """
-    model = Word2Vec(
+    return Word2Vec(
         inputCol="tokens",
         vectorSize=size,
         windowSize=window,
@@ -240,5 +240,10 @@ def word_vectors(
         stepSize=step,
         seed=seed,
         numPartitions=partitions,
-    ).fit(sentences)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    )
+
+
+def word_vectors(sentences: DataFrame, **settings) -> DataFrame:
+    """Embeddings of the ``tokens`` arrays by :func:`skip_gram`: ``word, vector`` as doubles."""
+    vectors = skip_gram(**settings).fit(sentences).getVectors()
+    return vectors.select("word", vector_to_array("vector").alias("vector"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions.text import WHITESPACE_CLASS, trim_whitespace
 from textpulse.operators import bursts, trends
+from textpulse.operators.delays import hourly_delays
 from textpulse.plans.oracle_sql import EN_TAGS, POSTS, SLIDING
 from textpulse.plans.trends import english_tags
 from textpulse.session import run_dir
@@ -66,6 +67,26 @@ def late_trend_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+ARRIVAL_DELAY_REPORT_SQL = f"""WITH {POSTS},
+delays AS (
+  SELECT epoch_us(ts) // 3600000000 AS h, (epoch_us(received_ts) - epoch_us(ts)) / 1000000 AS delay FROM posts
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY h ORDER BY delay) AS place, count(*) OVER (PARTITION BY h) AS total FROM delays
+)
+SELECT make_timestamp(h * 3600000000) AS hour, count(*) AS posts,
+       min(delay) FILTER (WHERE place * 100 >= total * 50) AS delay_50,
+       min(delay) FILTER (WHERE place * 100 >= total * 95) AS delay_95,
+       min(delay) FILTER (WHERE place * 100 >= total * 99) AS delay_99,
+       max(delay) AS delay_max, count(*) FILTER (WHERE delay > 600) AS late_posts
+FROM placed GROUP BY h"""
+
+
+def arrival_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late posts arrive in each hour, to choose how long trend windows stay open."""
+    return hourly_delays(first_deliveries(read_table(spark, tables_dir, "feed_posts"), ["ts", "received_ts"]))
+
+
 AUTHOR_HOURLY_SHARE_SQL = f"""WITH {EN_TAGS},
 by_author AS (
   SELECT make_timestamp(epoch_us(ts) // 3600000000 * 3600000000) AS hour, user_id, count(*) AS n

@@ -10,11 +10,20 @@ from textpulse.operators import embeddings, models, sentiment, trends
 from textpulse.plans.attention import is_repost
 from textpulse.plans.models import WORD_VECTOR_PARTITIONS
 from textpulse.plans.oracle_sql import EN_TAGS, LETTERS_CLEAN, POSTS
-from textpulse.plans.sentiment import KEYWORDS, LEXICON, SUBTRACTED, cleaned_posts, lexicon, scored_sql
+from textpulse.plans.sentiment import (
+    CLEANED,
+    KEYWORDS,
+    LEXICON,
+    SUBTRACTED,
+    cleaned_posts,
+    lexicon,
+    scored_mentions,
+    scored_sql,
+)
 from textpulse.session import run_dir
 from textpulse.sources.keywords import keyword_mentions, mentioned_keywords, normalised_keywords
 from textpulse.sources.lexicon import load_lexicon
-from textpulse.sources.posts import first_deliveries, utc_day
+from textpulse.sources.posts import first_deliveries, utc_day, utc_hour
 from textpulse.sources.tables import FEED_POSTS, LEXICON_ENTRIES, TRACKED_KEYWORDS, read_table, table_path
 
 KEYWORD_TREND_WINDOWS_SQL = f"""WITH {POSTS}, {KEYWORDS},
@@ -165,6 +174,48 @@ def keyword_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+KEYWORD_MOOD_CHANGES_SQL = f"""WITH {CLEANED}, {LEXICON}, {scored_sql('cleaned', 'post_id')}, {KEYWORDS},
+followed AS (
+  SELECT m.keyword, p.user_id, m.post_id, m.ts, s.sentiment, lag(s.sentiment) OVER post_order AS previous_sentiment,
+         lag(m.post_id) OVER post_order AS previous_post_id, lag(m.ts) OVER post_order AS previous_ts
+  FROM mentions m JOIN posts p USING (post_id) JOIN scores s USING (post_id)
+  WINDOW post_order AS (PARTITION BY m.keyword, p.user_id ORDER BY m.ts, m.post_id)
+)
+SELECT keyword, user_id, post_id, ts, sentiment, previous_post_id, previous_ts
+FROM followed WHERE sentiment <> previous_sentiment"""
+
+
+def mood_changes(mentions: DataFrame) -> DataFrame:
+    """Mentions whose sentiment differs from that of the author's last mention of the keyword.
+
+    Takes ``keyword, user_id, post_id, ts, sentiment``. Mentions are followed within each hour,
+    and then from hour to hour by the first and last of each, so a busy author's posts need
+    not be sorted in one place.
+    """
+    author = ["keyword", "user_id"]
+    post = F.struct("ts", "post_id", "sentiment")
+    hours = (
+        mentions.select(*author, utc_hour(F.col("ts")).alias("hour"), post.alias("post"))
+        .repartition(*author, "hour")
+    )
+    within = hours.withColumn("previous", F.lag("post").over(Window.partitionBy(*author, "hour").orderBy("post")))
+    ends = hours.groupBy(*author, "hour").agg(F.min("post").alias("post"), F.max("post").alias("last"))
+    between = ends.withColumn("previous", F.lag("last").over(Window.partitionBy(*author).orderBy("hour"))).drop("last")
+    return (
+        within.unionByName(between)
+        .where(F.col("post.sentiment") != F.col("previous.sentiment"))
+        .select(
+            *author, "post.post_id", "post.ts", "post.sentiment",
+            F.col("previous.post_id").alias("previous_post_id"), F.col("previous.ts").alias("previous_ts"),
+        )
+    )
+
+
+def keyword_mood_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors whose posts about a tracked keyword turn from positive to negative or back."""
+    return mood_changes(scored_mentions(spark, tables_dir, "user_id", "ts"))
+
+
 def post_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``tokens`` of every cleaned post, cut at white space."""
     words = F.split("clean_text", f"[{WHITESPACE_CLASS}]+")

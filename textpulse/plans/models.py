@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 
 from textpulse.functions.text import space_split
 from textpulse.operators import features, metrics, models, tuning
+from textpulse.operators.mean_vectors import fit_vector_classifier
 from textpulse.session import run_dir
 from textpulse.sources.corpus import parse_corpus, with_split
 from textpulse.sources.posts import first_deliveries, utc_hour
 from textpulse.sources.tables import LABELLED_LINES, read_table, table_path
 
+#: Partitions that the word vectors are trained in; raise it with the corpus.
+WORD_VECTOR_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class NaiveBayesSettings:
@@ -119,6 +123,13 @@ def naive_bayes_job(
     model = fit_naive_bayes(train, settings)
     if save_model:
         save(model, f"{output_dir}/model", overwrite)
+    return evaluate(spark, model, test, output_dir, overwrite)
+
+
+def evaluate(
+    spark: SparkSession, model: PipelineModel, test: DataFrame, output_dir: str, overwrite: bool = False
+) -> DataFrame:
+    """Write ``predictions`` and ``metrics`` of held-out rows; returns ``label, f1, correct, total``."""
     preds = models.predictions(model, test, ["line_id", "label"])
     preds.write.mode(_mode(overwrite)).parquet(f"{output_dir}/predictions")
     stored = spark.read.parquet(f"{output_dir}/predictions")
@@ -126,6 +137,30 @@ def naive_bayes_job(
     return spark.read.parquet(f"{output_dir}/metrics")
 
 
+def word_vector_job(
+    spark: SparkSession,
+    lines_path: str,
+    output_dir: str,
+    train_below: int = 6000,
+    seed: int = 11,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Train and evaluate a classifier on averaged word vectors; returns ``label, f1, correct, total``.
+
+    Vectors and classifier are learned from the training rows only. Writes ``rejects``,
+    ``model`` (one pipeline that takes raw text), ``predictions`` and ``metrics`` under
+    ``output_dir``; outputs of an earlier run are replaced only with ``overwrite``.
+    """
+    train, test = split_corpus(spark, lines_path, output_dir, train_below, seed, overwrite)
+    rows = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_vector_classifier(rows, vector_partitions=WORD_VECTOR_PARTITIONS)
+    finally:
+        rows.unpersist()
+    save(model, f"{output_dir}/model", overwrite)
+    return evaluate(spark, model, test, output_dir, overwrite)
+
+
 @dataclass(frozen=True)
 class TuningSettings:
     """What the tuning job tries: every width with every smoothing, over so many folds."""
@@ -340,12 +375,13 @@ def nb_model_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.naive_bayes_parameters(weights, sizes, features.WIDTH)
 
 
-#: Partitions that the word vectors are trained in; raise it with the corpus.
-WORD_VECTOR_PARTITIONS = 4
-
-
 def word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """100-dimensional skip-gram word vectors of the corpus texts."""
     accepted, _ = parse_corpus(read_table(spark, tables_dir, "labelled_lines"))
     sentences = accepted.select(space_split(F.col("text")).alias("tokens"))
     return models.word_vectors(sentences, partitions=WORD_VECTOR_PARTITIONS)
+
+
+def word_vector_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment classifier on averaged word vectors: train, save, evaluate on held-out rows."""
+    return word_vector_job(spark, _lines(tables_dir), run_dir(spark, "word_vector_model"))

@@ -15,7 +15,7 @@ from textpulse.operators import metrics, sentiment, trends
 from textpulse.operators.features import count_in_rows
 from textpulse.plans.oracle_sql import EN_TAGS, LETTERS_CLEAN, POSTS
 from textpulse.sources.corpus import parse_corpus
-from textpulse.sources.keywords import keyword_mentions, normalised_keywords
+from textpulse.sources.keywords import keyword_mentions, mentioned_keywords, normalised_keywords
 from textpulse.sources.lexicon import Lexicon, lexicon_entries_table, list_sizes, load_lexicon
 from textpulse.sources.posts import english, first_deliveries, utc_hour
 from textpulse.sources.tables import read_table
@@ -182,11 +182,23 @@ SELECT m.keyword, make_timestamp(epoch_us(m.ts) // 3600000000 * 3600000000) AS h
 FROM mentions m JOIN scores s USING (post_id) GROUP BY ALL"""
 
 
+def scored_mentions(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """``post_id, *columns, sentiment, keyword`` of every mention; other posts are not scored."""
+    keywords = normalised_keywords(read_table(spark, tables_dir, "tracked_keywords"))
+    tracked = sorted(row["keyword"] for row in keywords.collect())
+    posts = (
+        first_deliveries(read_table(spark, tables_dir, "feed_posts"), [*columns, "text"])
+        .withColumn("keywords", mentioned_keywords(F.col("text"), tracked))
+        .where(F.size("keywords") > 0)
+        .withColumn("clean_text", letters_clean(F.col("text")))
+    )
+    scored = sentiment.score_texts(posts, lexicon(spark, tables_dir), "post_id")
+    return scored.select("post_id", *columns, "sentiment", F.explode("keywords").alias("keyword"))
+
+
 def keyword_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly positive and negative posts about each tracked keyword."""
-    scored = scored_posts(spark, tables_dir, "ts")
-    keywords = normalised_keywords(read_table(spark, tables_dir, "tracked_keywords"))
-    mentions = keyword_mentions(scored.select("post_id", "text", "ts", "sentiment"), keywords)
+    mentions = scored_mentions(spark, tables_dir, "ts")
     positive = F.col("sentiment") == "POSITIVE"
     return mentions.groupBy("keyword", utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"),
