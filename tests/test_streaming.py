@@ -11,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import utc, write_tables
+from conftest import assert_same, duck, utc, write_tables
 from textpulse.operators import trends
 from textpulse.plans import models as model_plans
 from textpulse.plans import streams as stream_plans
 from textpulse.session import run_dir
 from textpulse.sources import passed_on
+from textpulse.sources.lexicon import LIST_NAMES
 from textpulse.sources.passed_on import FAN, PassedOnPosts, live_tables
 from textpulse.sources.posts import first_deliveries, merge_batch, read_merged, read_posts_table
 from textpulse.sources.tables import FEED_POSTS
@@ -260,3 +261,20 @@ def test_a_window_batch_that_runs_again_changes_nothing(spark, monkeypatch):
     after = read_batch_folders(spark, f"{base}/out", jobs.WINDOW_COUNTS).toPandas()
     order = ["window_start", "tag"]
     assert before.sort_values(order, ignore_index=True).equals(after.sort_values(order, ignore_index=True))
+
+
+@pytest.fixture(scope="module")
+def feed_in_files(spark):
+    """Tables whose feed is a folder of three files."""
+    words = [(n, name, word) for n, (name, word) in enumerate(zip(LIST_NAMES, ["the", "good", "bad"]))]
+    tables = write_tables(spark, feed_posts=[], lexicon_entries=words, tracked_keywords=[(1, "rain", T0)])
+    for rows in window_posts():
+        land(spark, f"{tables}/feed_posts.parquet", rows)
+    return tables
+
+
+@pytest.mark.parametrize("name", ["arrival_trend_stream"])
+def test_window_streams_read_a_feed_of_many_files(spark, feed_in_files, name):
+    expected = duck(feed_in_files, getattr(stream_plans, f"{name.upper()}_SQL"))
+    assert len(expected) > 100
+    assert_same(getattr(stream_plans, name)(spark, feed_in_files), expected)

@@ -1,8 +1,8 @@
 """Named queries that run the landing and streaming jobs over a folder of tables.
 
-The streams read ``feed_posts`` where it lies (the folder filtered to that file
-name), process everything that has landed (``availableNow``) and stop; the result
-is the output table read back. Outputs and checkpoints go to a fresh folder under
+The streams read ``feed_posts`` where it lies, one file or a folder of files,
+process everything that has landed (``availableNow``) and stop; the result is the
+output table read back. Outputs and checkpoints go to a fresh folder under
 the shared checkpoint location.
 """
 
@@ -21,13 +21,21 @@ from textpulse.sources.tables import FEED_POSTS, table_path
 from textpulse.streaming import jobs
 from textpulse.streaming.common import StreamSettings, finish, read_batch_folders, read_posts
 
-FEED_FILE = "feed_posts.parquet"
-BACKFILL = StreamSettings(file_glob=FEED_FILE, available_now=True)
+BACKFILL = StreamSettings(available_now=True)
 POST_COLUMNS = "post_id, ts, received_ts, user_id, user_lang, text"
 ARRIVED_TOP = WINDOW_TOP.replace("SELECT * FROM feed_posts", "SELECT * REPLACE (received_ts AS ts) FROM feed_posts", 1)
 CLOSED = "window_end <= (SELECT make_timestamp(epoch_us(max(ts)) - 600000000) FROM feed_posts)"
 
 
+def landed_feed(tables_dir: str) -> str:
+    """The feed as a stream source, be it one file or a folder of files.
+
+    A plain path has to be a folder. A pattern may match either; only the feed matches this one.
+    """
+    path = table_path(tables_dir, "feed_posts")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _run(spark: SparkSession, name: str) -> tuple[str, str]:
     base = run_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
@@ -64,7 +72,7 @@ POST_INGEST_STREAM_SQL = POSTS_MERGE_SQL
 def post_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed feed into the posts table, each post once."""
     out, checkpoint = _run(spark, "post_ingest_stream")
-    finish(jobs.ingest_stream(spark, tables_dir, out, checkpoint, BACKFILL))
+    finish(jobs.ingest_stream(spark, landed_feed(tables_dir), out, checkpoint, BACKFILL))
     return read_merged(spark, out, FEED_POSTS)
 
 
@@ -75,7 +83,7 @@ SELECT window_start, window_end, tag, n FROM sliding WHERE {CLOSED}"""
 def sliding_tag_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding 10-minute tag counts maintained over the post stream, closed windows only."""
     out, checkpoint = _run(spark, "sliding_tag_counts_stream")
-    finish(jobs.sliding_counts_stream(spark, tables_dir, out, checkpoint, BACKFILL))
+    finish(jobs.sliding_counts_stream(spark, landed_feed(tables_dir), out, checkpoint, BACKFILL))
     return read_batch_folders(spark, out, jobs.WINDOW_COUNTS)
 
 
@@ -85,7 +93,7 @@ TREND_REPORT_STREAM_SQL = f"WITH {WINDOW_TOP} SELECT * FROM wranked WHERE {CLOSE
 def trend_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every closed window's top ten hashtags, sound-alikes merged, from the stream."""
     out, checkpoint = _run(spark, "trend_report_stream")
-    finish(jobs.trend_report_stream(spark, tables_dir, out, checkpoint, BACKFILL))
+    finish(jobs.trend_report_stream(spark, landed_feed(tables_dir), out, checkpoint, BACKFILL))
     return read_batch_folders(spark, out, jobs.TREND_REPORT)
 
 
@@ -102,7 +110,7 @@ FROM reports LEFT JOIN wranked USING (window_end)"""
 def arrival_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top ten hashtags of the last 10 minutes' arrivals every 10 seconds, silence included."""
     out, checkpoint = _run(spark, "arrival_trend_stream")
-    finish(jobs.arrival_trend_stream(spark, tables_dir, out, checkpoint, BACKFILL))
+    finish(jobs.arrival_trend_stream(spark, landed_feed(tables_dir), out, checkpoint, BACKFILL))
     return read_batch_folders(spark, out, jobs.TREND_REPORT)
 
 
@@ -117,7 +125,7 @@ FROM labelled WHERE {CLOSED} QUALIFY rank <= 10"""
 def phonetic_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every closed window's ten largest sound-alike groups, from the stream."""
     out, checkpoint = _run(spark, "phonetic_trend_stream")
-    finish(jobs.phonetic_trend_stream(spark, tables_dir, out, checkpoint, BACKFILL))
+    finish(jobs.phonetic_trend_stream(spark, landed_feed(tables_dir), out, checkpoint, BACKFILL))
     return read_batch_folders(spark, out, jobs.PHONETIC_TREND)
 
 
@@ -128,7 +136,7 @@ def keyword_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts of arriving posts that mention a tracked keyword."""
     out, checkpoint = _run(spark, "keyword_posts_stream")
     keywords = table_path(tables_dir, "tracked_keywords")
-    finish(jobs.keyword_posts_stream(spark, tables_dir, keywords, out, checkpoint, BACKFILL))
+    finish(jobs.keyword_posts_stream(spark, landed_feed(tables_dir), keywords, out, checkpoint, BACKFILL))
     return read_merged(spark, out, T.StructType.fromDDL("post_id bigint, text string"))
 
 
@@ -143,7 +151,7 @@ def sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     finish(
         jobs.sentiment_stream(
             spark,
-            tables_dir,
+            landed_feed(tables_dir),
             table_path(tables_dir, "tracked_keywords"),
             table_path(tables_dir, "lexicon_entries"),
             out,
@@ -174,14 +182,14 @@ def _classified_posts(
     model_run = run_dir(spark, "naive_bayes")
     model_plans.naive_bayes_job(spark, table_path(tables_dir, "labelled_lines"), model_run, settings)
     out, checkpoint = _run(spark, "classified_posts")
-    finish(jobs.classifier_stream(spark, tables_dir, f"{model_run}/model", out, checkpoint, BACKFILL))
+    finish(jobs.classifier_stream(spark, landed_feed(tables_dir), f"{model_run}/model", out, checkpoint, BACKFILL))
     return read_merged(spark, out, T.StructType.fromDDL("post_id bigint, prediction double"))
 
 
 def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print the first 10 rows of every micro-batch; returns the printed rows."""
     out, checkpoint = _run(spark, "stream_preview")
-    finish(jobs.preview_stream(read_posts(spark, tables_dir, BACKFILL), checkpoint, BACKFILL, out_dir=out))
+    finish(jobs.preview_stream(read_posts(spark, landed_feed(tables_dir), BACKFILL), checkpoint, BACKFILL, out_dir=out))
     return spark.read.schema(FEED_POSTS).parquet(out)
 
 
@@ -191,7 +199,7 @@ def result_stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = jobs.keyword_sentiment(
         spark, table_path(tables_dir, "tracked_keywords"), table_path(tables_dir, "lexicon_entries")
     )
-    posts = read_posts(spark, tables_dir, BACKFILL)
+    posts = read_posts(spark, landed_feed(tables_dir), BACKFILL)
     finish(
         jobs.preview_stream(
             posts, checkpoint, BACKFILL, out_dir=out, build=lambda batch: score(post_tables.first_deliveries(batch))
