@@ -278,3 +278,7 @@ def test_window_streams_read_a_feed_of_many_files(spark, feed_in_files, name):
     expected = duck(feed_in_files, getattr(stream_plans, f"{name.upper()}_SQL"))
     assert len(expected) > 100
     assert_same(getattr(stream_plans, name)(spark, feed_in_files), expected)
+
+
+def test_result_previews_of_a_feed_of_many_files_show_ten_posts(spark, feed_in_files):
+    assert stream_plans.result_stream_preview(spark, feed_in_files).where("clean_text LIKE '%rain%'").count() == 10
