@@ -280,5 +280,9 @@ def test_window_streams_read_a_feed_of_many_files(spark, feed_in_files, name):
     assert_same(getattr(stream_plans, name)(spark, feed_in_files), expected)
 
 
+def test_previews_of_a_feed_of_many_files_show_ten_posts(spark, feed_in_files):
+    assert stream_plans.stream_preview(spark, feed_in_files).count() == 10
+
+
 def test_result_previews_of_a_feed_of_many_files_show_ten_posts(spark, feed_in_files):
     assert stream_plans.result_stream_preview(spark, feed_in_files).where("clean_text LIKE '%rain%'").count() == 10
