@@ -273,7 +273,7 @@ def feed_in_files(spark):
     return tables
 
 
-@pytest.mark.parametrize("name", ["arrival_trend_stream", "phonetic_trend_stream", "sliding_tag_counts_stream"])
+@pytest.mark.parametrize("name", ["arrival_trend_stream", "phonetic_trend_stream", "sliding_tag_counts_stream", "trend_report_stream"])
 def test_window_streams_read_a_feed_of_many_files(spark, feed_in_files, name):
     expected = duck(feed_in_files, getattr(stream_plans, f"{name.upper()}_SQL"))
     assert len(expected) > 100
