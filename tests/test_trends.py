@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import utc, write_tables
+from conftest import assert_same, duck, utc, write_tables
 from textpulse.operators import trends
+from textpulse.plans import attention
 from textpulse.plans import trends as plans
 
 # Invented posts, one second apart, covering repeats, case, sound-alikes,
@@ -165,3 +168,20 @@ def test_sketch_estimates_stay_within_their_bounds(spark, request, folder):
     approx_authors = {r["tag"]: r["authors_est"] for r in plans.approx_tag_authors(spark, tables).collect()}
     assert approx_authors.keys() == authors.keys()
     within([(authors[k], approx_authors[k]) for k in authors])
+
+
+@pytest.mark.parametrize("first", [0, 7])
+def test_bursts_start_once_wherever_they_begin(spark, first):
+    # Invented posts: tags that are busy when the first whole history ends, across later multiples
+    # of three hours, with short breaks, and all the time.
+    times = {
+        "#early": range(10_500, 11_400, 30), "#across": range(21_300, 22_000, 25), "#late": range(32_390, 32_420, 5),
+        "#broken": [*range(15_000, 15_100, 10), *range(15_800, 15_900, 10), *range(30_000, 30_050, 7)],
+        "#steady": range(first, 40_000, 100),
+    }
+    start = utc("2024-01-01 00:00:00")
+    at = [(tag, start + dt.timedelta(seconds=second)) for tag, seconds in times.items() for second in seconds]
+    tables = write_tables(spark, feed_posts=[(n, ts, ts, 1, "en", tag) for n, (tag, ts) in enumerate(at)])
+    expected = duck(tables, attention.TAG_BURSTS_SQL)
+    assert set(expected["tag"]) >= {"#early", "#across", "#late", "#broken"}
+    assert_same(attention.tag_bursts(spark, tables), expected)

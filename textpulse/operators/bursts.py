@@ -1,7 +1,7 @@
 """Changes in sliding-window counts: starting bursts, and counts that late posts correct.
 
-Both count 10-second panes first and spread only pane counts over the windows, like
-:func:`textpulse.operators.trends.sliding_counts`.
+Both count 10-second panes first. Corrections spread the pane counts over the windows, like
+:func:`textpulse.operators.trends.sliding_counts`; bursts look only at windows where a count changes.
 """
 
 from __future__ import annotations
@@ -28,35 +28,44 @@ def burst_starts(
     before it. ``first_ts`` is one row with the time at which the feed begins (``ts``);
     windows that lack a whole history after it are never hot.
 
-    The history is summed within one tag and one stretch of time, so that no task must hold
-    all windows of a popular tag.
+    Counts change only where a pane enters or leaves the window or its history, so a burst can
+    start nowhere else, and these changes are summed instead of all windows. They are summed
+    within one tag and one stretch of time, so that no task must hold all of a popular tag.
     """
-    history = history_seconds // PANE_SECONDS
+    history, in_window = history_seconds // PANE_SECONDS, WINDOW_SECONDS // PANE_SECONDS
+    per_window = history_seconds // WINDOW_SECONDS
     panes = tags.groupBy(pane_number(F.col("ts")).alias("pane"), "tag").agg(F.count(F.lit(1)).alias("k"))
-    counts = (
-        panes.select("tag", "pane", "k", F.explode(window_numbers(F.col("pane"))).alias("w"))
-        .groupBy("tag", "w")
-        .agg(F.sum("k").alias("n"), F.sum(F.when(F.col("w") == F.col("pane"), F.col("k")).otherwise(0)).alias("here"))
+    # The first window that starts no earlier than a whole history after the feed.
+    whole = F.unix_micros("ts") + (history_seconds + PANE_SECONDS) * 1_000_000 - 1
+    begin = first_ts.select(pane_number(F.timestamp_micros(whole)).alias("begin"))
+    pane, k, none = F.col("pane"), F.col("k"), F.lit(0).cast("long")
+    reached = F.sequence(F.floor((pane - in_window + 1) / history), F.floor((pane + 1) / history) + 1)
+
+    def change(w, n, past):
+        return F.struct(w.alias("w"), n.alias("n"), past.alias("past"))
+
+    changes = F.array(
+        change(pane - in_window + 1, k, none), change(pane + 1, -k, k), change(pane + 1 + history, none, -k)
     )
-    stretch = F.floor(F.col("w") / history)
-    placed = counts.select("*", F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
-    before = Window.partitionBy("tag", "stretch").orderBy("w").rangeBetween(-history, -1)
-    past = placed.withColumn("past", F.coalesce(F.sum("here").over(before), F.lit(0))).where(stretch == F.col("stretch"))
-    per_window = history_seconds // WINDOW_SECONDS
-    begin = first_ts.select((F.unix_micros("ts") + history_seconds * 1_000_000).alias("begin"))
-    hot = (
-        past.where((F.col("n") >= least) & (F.col("n") * per_window > F.col("past") * factor))
-        .join(F.broadcast(begin), F.col("w") * (PANE_SECONDS * 1_000_000) >= F.col("begin"))
-        .select("tag", "w", "n", "past")
+    # What changed before a stretch counts at the last window before it, which tells whether its first is a start.
+    first = F.greatest(F.col("stretch") * history - 1, F.col("begin"))
+    placed = (
+        panes.join(F.broadcast(begin))  # one row
+        .select("tag", "pane", "k", "begin", F.explode(reached).alias("stretch"))
+        .repartition("tag", "stretch")
+        .select("tag", "stretch", first.alias("first"), F.inline(changes))
+        .withColumn("w", F.greatest("w", "first"))
+        .where(F.col("w") < (F.col("stretch") + 1) * history)
+        .groupBy("tag", "stretch", "w")
+        .agg(F.sum("n").alias("n"), F.sum("past").alias("past"))
     )
-    # Every hot window also marks the one after it as no start.
-    own = F.struct("w", F.col("n"), F.col("past"))
-    following = F.struct((F.col("w") + 1).alias("w"), F.lit(None).cast("long").alias("n"), F.lit(None).cast("long").alias("past"))
+    in_order = Window.partitionBy("tag", "stretch").orderBy("w")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = (
-        hot.select("tag", F.explode(F.array(own, following)).alias("at"))
-        .groupBy("tag", F.col("at.w").alias("w"))
-        .agg(F.count(F.lit(1)).alias("marks"), F.max("at.n").alias("n"), F.max("at.past").alias("past"))
-        .where("marks = 1 AND n IS NOT NULL")
+        placed.select("tag", "stretch", "w", F.sum("n").over(so_far).alias("n"), F.sum("past").over(so_far).alias("past"))
+        .withColumn("hot", (F.col("n") >= least) & (F.col("n") * per_window > F.col("past") * factor))
+        .withColumn("was_hot", F.lag("hot", 1, False).over(in_order))
+        .where(F.col("hot") & ~F.col("was_hot") & (F.col("w") >= F.col("stretch") * history))
         .withColumn("window_start", pane_start(F.col("w")))
     )
     return starts.select(
