@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import write_tables
-from textpulse.operators import models
+from textpulse.operators import models, tuning
 from textpulse.plans import models as model_plans
 from textpulse.session import run_dir
 from textpulse.sources.corpus import parse_corpus, with_split
@@ -41,3 +41,10 @@ def test_texts_without_tokens_follow_the_priors(spark):
     expected = train.where("label = 0").count()
     assert len(table) == 9 and {(row["correct"], row["total"]) for row in table} == {(expected, train.count())}
     assert [(row["buckets"], row["smoothing"]) for row in table if row["best"]] == [(1000, 0.1)]
+
+
+def test_weights_are_sent_to_the_texts(spark, capsys):
+    rows = [(n, float(n % 2), n % 3, ["some", "words"]) for n in range(12)]
+    examples = spark.createDataFrame(rows, "line_id long, label double, fold int, tokens array<string>")
+    tuning.cross_validate(examples, (10,), (1.0,)).explain("extended")
+    assert "strategy=broadcast" in capsys.readouterr().out

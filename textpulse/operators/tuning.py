@@ -16,7 +16,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textpulse.operators.features import MIN_DOC_FREQ, hashed_counts
+from textpulse.operators.features import BROADCAST_BUCKETS, MIN_DOC_FREQ, hashed_counts
 
 
 def cross_validate(
@@ -38,6 +38,9 @@ def cross_validate(
         [hashed_counts(examples, width, keep=keep).withColumn("buckets", F.lit(width)) for width in widths],
     )
     likelihoods = _likelihoods(hashed, classes, smoothings, names, min_doc_freq)
+    # Settings bound the weights, not the corpus: sent to the texts, they spare sorting every token by bucket.
+    if sum(widths) * sum(map(len, classes.values())) <= BROADCAST_BUCKETS:
+        likelihoods = F.broadcast(likelihoods)
     by_words = hashed.join(likelihoods, ["buckets", "fold", "bucket"]).select(
         "line_id", "label", "buckets", "class", *((F.col("count") * F.col(name)).alias(name) for name in names)
     )
