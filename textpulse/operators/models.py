@@ -14,15 +14,18 @@ same formulas, computed with aggregates over the TF-IDF rows.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, VectorSlicer, Word2Vec
+from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textpulse.operators.features import MIN_DOC_FREQ, WIDTH
+from textpulse.operators.forest import Forest, grow_forest
 
 #: Training fails with more distinct labels than this, unless a job sets its own number.
 MAX_CLASSES = 1000
@@ -172,6 +175,30 @@ def naive_bayes_parameters(
     )
 
 
+class ForestModel(NamedTuple):
+    """A forest with the pipeline that turns raw text into its features."""
+
+    weighting: PipelineModel
+    forest: Forest
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``score``, the mean output of all trees for their ``text``."""
+        texts = with_weighted_words(self.weighting.transform(rows))
+        return texts.select(*rows.columns, self.forest.score(F.col("buckets"), F.col("counts")).alias("score"))
+
+
+def with_weighted_words(weighted: DataFrame) -> DataFrame:
+    """Add ``buckets`` and ``counts`` of the entries of ``tf`` whose ``tfidf`` is not zero.
+
+    All counts of a bucket have the same IDF factor, so a tree that splits them at a count
+    splits the TF-IDF values too.
+    """
+    tf, tfidf = F.unwrap_udt("tf"), F.unwrap_udt("tfidf")
+    entries = F.arrays_zip(tf["indices"].alias("bucket"), tf["values"].alias("n"), tfidf["values"].alias("weight"))
+    used = F.filter(entries, lambda entry: entry["weight"] != 0)
+    return weighted.withColumns({"buckets": used["bucket"], "counts": used["n"].cast("array<int>")})
+
+
 def fit_forest(
     train: DataFrame,
     width: int = FOREST_WIDTH,
@@ -181,40 +208,29 @@ def fit_forest(
     seed: int = SEED,
     min_doc_freq: int = MIN_DOC_FREQ,
     partitions: int = TRAINING_PARTITIONS,
-) -> PipelineModel:
-    """Fit tokenise, hash, IDF and a random-forest regressor on ``text, label`` rows.
+) -> ForestModel:
+    """Fit tokenise, hash, IDF and a random-forest regressor on ``line_id, text, label`` rows.
 
-    Buckets whose IDF weight is zero (fewer than ``min_doc_freq`` training
-    documents, or never seen) are constant zero and can never split a tree; they are
-    sliced away before the forest, which otherwise would bin every one of the
-    ``width`` features for every training row.
+    Buckets whose IDF weight is zero (fewer than ``min_doc_freq`` training documents) are
+    constant zero and can never split a tree. Rows lie in ``partitions`` partitions, or in
+    two per core where that is more; the forest does not depend on it.
     """
+    partitions = max(partitions, 2 * train.sparkSession.sparkContext.defaultParallelism)
     weighting = Pipeline(
         stages=[
             SQLTransformer(statement=TOKENISE),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width),
             IDF(inputCol="tf", outputCol="tfidf", minDocFreq=min_doc_freq),
         ]
-    ).fit(spread(train, partitions))
-    idf_vector = weighting.stages[-1].idf
-    used = [int(i) for i in idf_vector.toArray().nonzero()[0]] or [0]
-    forest = Pipeline(
-        stages=[
-            VectorSlicer(inputCol="tfidf", outputCol="features", indices=used),
-            RandomForestRegressor(
-                featuresCol="features",
-                labelCol="label",
-                predictionCol="score",
-                numTrees=trees,
-                maxDepth=depth,
-                maxBins=bins,
-                impurity="variance",
-                featureSubsetStrategy="auto",
-                seed=seed,
-            ),
-        ]
-    ).fit(weighting.transform(spread(train, partitions)))
-    return PipelineModel(stages=[*weighting.stages, *forest.stages])
+    ).fit(train)
+    texts = with_weighted_words(weighting.transform(train.repartition(partitions, "line_id", "text"))).select(
+        F.xxhash64("line_id", "text").alias("draw"), "label", "buckets", "counts"
+    )
+    texts = texts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return ForestModel(weighting, grow_forest(texts, width, trees, depth, bins, seed))
+    finally:
+        texts.unpersist()
 
 
 def skip_gram(
