@@ -10,10 +10,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from conftest import utc, write_tables
 from textpulse.operators import themes
+from textpulse.operators.mean_vectors import KnownWordMean
 from textpulse.plans import corpus, models, wording
 from textpulse.plans.keywords import mood_changes
 from textpulse.session import run_dir
@@ -77,6 +80,18 @@ def test_saved_word_vector_model_averages_the_known_words_of_raw_text(spark, vec
     assert rows[0]["predicted_label"] == rows[4]["predicted_label"]
 
 
+def test_means_are_worked_out_once_and_not_for_every_element(spark):
+    rows = spark.createDataFrame([(["a", "b"], [1.0, 2.0])], "tokens array<string>, mean array<double>")
+    counts = CountVectorizerModel.from_vocabulary(["a"], inputCol="tokens", outputCol="known")
+    texts = counts.transform(rows.withColumn("mean", array_to_vector("mean")))
+    scaled = KnownWordMean(meanCol="mean", tokensCol="tokens", knownCol="known", outputCol="scaled").transform(texts)
+    assert scaled.first()["scaled"].toArray().tolist() == [2.0, 4.0]
+    plan = scaled.select("scaled")._jdf.queryExecution().optimizedPlan().toString()
+    for part in plan.split("lambdafunction(")[1:]:
+        depths = itertools.accumulate({"(": 1, ")": -1}.get(letter, 0) for letter in part)
+        assert "tokens#" not in "".join(letter for letter, _ in zip(part, itertools.takewhile(lambda depth: depth >= 0, depths)))
+
+
 def test_mood_changes_follow_each_author_and_keyword(spark):
     picks = random.Random(6)
     mentions = [

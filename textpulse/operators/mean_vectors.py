@@ -12,7 +12,6 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.hashing import sparse_entries
 from textpulse.operators.models import (
     MAX_CLASSES,
     TOKENISE,
@@ -44,12 +43,13 @@ class KnownWordMean(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         known = F.aggregate(
-            sparse_entries(F.col(self.getOrDefault("knownCol"))), F.lit(0.0), lambda total, entry: total + entry["value"]
+            F.unwrap_udt(self.getOrDefault("knownCol"))["values"], F.lit(0.0), lambda total, count: total + count
         )
-        factor = F.when(known > 0, F.size(self.getOrDefault("tokensCol")) / known).otherwise(0.0)
-        scaled = dataset.withColumn("_factor", factor)
-        mean = F.transform(vector_to_array(self.getOrDefault("meanCol")), lambda x: x * F.col("_factor"))
-        return scaled.withColumn(self.getOrDefault("outputCol"), array_to_vector(mean)).drop("_factor")
+        factor = F.coalesce(F.try_divide(F.size(self.getOrDefault("tokensCol")), known), F.lit(0.0))
+        # One struct per row: a column used inside a lambda is worked out again for every element.
+        parts = F.array(F.struct(vector_to_array(self.getOrDefault("meanCol")).alias("mean"), factor.alias("factor")))
+        scaled = F.transform(parts, lambda part: F.transform(part["mean"], lambda x: x * part["factor"]))
+        return dataset.withColumn(self.getOrDefault("outputCol"), array_to_vector(scaled[0]))
 
 
 def fit_vector_classifier(
