@@ -177,3 +177,10 @@ def test_jobs_replace_outputs_only_when_asked(spark, sf_small):
         model_plans.naive_bayes_job(spark, lines, out, settings, save_model=False)
     again = model_plans.naive_bayes_job(spark, lines, out, settings, save_model=False, overwrite=True)
     assert {tuple(r) for r in again.collect()} == first
+
+
+def test_large_corpora_are_trained_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(models, "VECTOR_TOKENS", 10)
+    sentences = spark.createDataFrame([(["a", "b", "c"],)] * 21, "tokens array<string>")
+    assert models.vector_partitions(sentences, 4) == 7 and models.vector_partitions(sentences.limit(2), 4) == 4
+    assert models.vector_partitions(sentences.limit(0), 4) == 4

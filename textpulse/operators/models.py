@@ -14,6 +14,7 @@ same formulas, computed with aggregates over the TF-IDF rows.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark import StorageLevel
@@ -31,6 +32,8 @@ from textpulse.operators.forest import Forest, grow_forest
 MAX_CLASSES = 1000
 #: Partitions of training rows unless a job sets its own number.
 TRAINING_PARTITIONS = 16
+#: Tokens that one task trains word vectors on.
+VECTOR_TOKENS = 4_000_000
 FOREST_WIDTH = 1 << 20
 SEED = 11
 
@@ -259,7 +262,23 @@ def skip_gram(
     )
 
 
-def word_vectors(sentences: DataFrame, **settings) -> DataFrame:
-    """Embeddings of the ``tokens`` arrays by :func:`skip_gram`: ``word, vector`` as doubles."""
-    vectors = skip_gram(**settings).fit(sentences).getVectors()
+def vector_partitions(sentences: DataFrame, least: int) -> int:
+    """Partitions to train word vectors of ``tokens`` arrays in: ``least``, and more for a large corpus.
+
+    The number follows from the corpus alone, so a seed gives the same vectors on every cluster.
+    """
+    tokens = sentences.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    return max(least, math.ceil(tokens / VECTOR_TOKENS))
+
+
+def word_vectors(sentences: DataFrame, partitions: int = TRAINING_PARTITIONS, **settings) -> DataFrame:
+    """Embeddings of the ``tokens`` arrays by :func:`skip_gram`: ``word, vector`` as doubles.
+
+    Large corpora are trained in more than ``partitions`` partitions, see :func:`vector_partitions`.
+    """
+    rows = sentences.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vectors = skip_gram(partitions=vector_partitions(rows, partitions), **settings).fit(rows).getVectors()
+    finally:
+        rows.unpersist()
     return vectors.select("word", vector_to_array("vector").alias("vector"))

@@ -24,7 +24,7 @@ from textpulse.sources.corpus import parse_corpus, with_split
 from textpulse.sources.posts import first_deliveries, utc_hour
 from textpulse.sources.tables import LABELLED_LINES, read_table, table_path
 
-#: Partitions that the word vectors are trained in; raise it with the corpus.
+#: Partitions that the word vectors are trained in at least.
 WORD_VECTOR_PARTITIONS = 4
 
 
@@ -154,7 +154,8 @@ def word_vector_job(
     train, test = split_corpus(spark, lines_path, output_dir, train_below, seed, overwrite)
     rows = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = fit_vector_classifier(rows, vector_partitions=WORD_VECTOR_PARTITIONS)
+        tokens = rows.select(space_split(F.col("text")).alias("tokens"))
+        model = fit_vector_classifier(rows, models.vector_partitions(tokens, WORD_VECTOR_PARTITIONS))
     finally:
         rows.unpersist()
     save(model, f"{output_dir}/model", overwrite)
