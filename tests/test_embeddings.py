@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 
+from textpulse.operators import embeddings
 from textpulse.operators.embeddings import factorised_word_vectors
 
 SCHEMA = "tokens array<string>"
@@ -35,3 +37,15 @@ def test_every_frequent_word_has_a_vector(spark):
     assert all(len(vector) == 4 and np.isfinite(vector).all() for vector in got.values())
     assert factorised_word_vectors(spark.createDataFrame([(["x"],)], SCHEMA)).count() == 0
     assert factorised_word_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_neighbours_are_counted_over_blocks_and_in_both_directions(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 50)
+    picks = random.Random(7)
+    rows = [[picks.randrange(-3, 4) for _ in range(picks.randrange(9))] for _ in range(90)]
+    expected = Counter(
+        (word, near) for row in rows for i, word in enumerate(row) for j, near in enumerate(row) if 0 < abs(i - j) <= 3
+    )
+    sentences = spark.createDataFrame([(row,) for row in [*rows, None]], "tokens array<long>")
+    got = [tuple(row) for row in embeddings.neighbour_counts(sentences, 3).collect()]
+    assert {(word, near): n for word, near, n in got} == expected and len(got) == len(expected)

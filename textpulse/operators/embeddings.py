@@ -8,6 +8,10 @@ are dealt in blocks over the cluster, so that no process ever holds all vectors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,17 +20,46 @@ from textpulse.session import ensure_checkpoint_dir, run_dir
 
 #: Word numbers are dealt in so many groups; 2**31 numbers suffice for half a million words in each.
 NUMBER_GROUPS = 4096
+#: Tokens whose pairs a task counts together, or few more.
+BLOCK = 1_000_000
+
+
+def neighbour_counts(sentences: DataFrame, window: int) -> DataFrame:
+    """``word, context, together``: how often two tokens stand at most ``window`` places apart.
+
+    Takes ``tokens`` as arrays of 64-bit numbers. Each pair is counted in both directions.
+    """
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held, size = [*held, batch["tokens"]], size + len(batch["tokens"].flatten())
+            if size >= BLOCK:
+                yield pairs(held)
+                held, size = [], 0
+        if size:
+            yield pairs(held)
 
-def neighbour_pairs(tokens: Column, window: int) -> Column:
-    """Every token of an array with each token at most ``window`` places away, as ``word, context``."""
+    def pairs(arrays: list[pa.ListArray]) -> pa.RecordBatch:
+        tokens = pa.concat_arrays(arrays)
+        owner = np.repeat(np.arange(len(tokens)), tokens.value_lengths().fill_null(0).to_numpy())
+        words, code = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
+        near = []
+        for gap in range(1, window + 1):
+            at = np.flatnonzero(owner[gap:] == owner[:-gap])
+            one, other = code[at], code[at + gap]
+            near.append(np.minimum(one, other) * len(words) + np.maximum(one, other))
+        keys, together = np.unique(np.concatenate(near), return_counts=True)
+        columns = words[keys // len(words)], words[keys % len(words)], together
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["low", "high", "n"])
 
-    def around(word: Column, at: Column) -> Column:
-        before = F.slice(tokens, F.greatest(at - window, F.lit(0)) + 1, F.least(at, F.lit(window)))
-        after = F.slice(tokens, at + 2, F.lit(window))
-        return F.transform(F.concat(before, after), lambda near: F.struct(word.alias("word"), near.alias("context")))
+    def row(word: str, context: str, together: Column) -> Column:
+        return F.struct(F.col(word).alias("word"), F.col(context).alias("context"), together.alias("together"))
 
-    return F.flatten(F.transform(tokens, around))
+    found = sentences.select("tokens").mapInArrow(counted, "low long, high long, n long")
+    sums = found.groupBy("low", "high").agg(F.sum("n").alias("n"))
+    both = F.array(row("low", "high", F.col("n")), row("high", "low", F.col("n")))
+    return sums.select(F.inline(F.when(F.col("low") == F.col("high"), F.array(row("low", "high", F.col("n") * 2))).otherwise(both)))
 
 
 def vocabulary(sentences: DataFrame, min_count: int) -> DataFrame:
@@ -56,17 +89,16 @@ def factorised_word_vectors(
     spark = sentences.sparkSession
     ensure_checkpoint_dir(spark)
     folder = run_dir(spark, "word-vectors")
+    sentences.select("tokens").write.parquet(f"{folder}/sentences")
+    sentences = spark.read.parquet(f"{folder}/sentences")
     vocabulary(sentences, min_count).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
 
-    pairs = sentences.select(F.inline(neighbour_pairs(F.col("tokens"), window)))
-    counted = pairs.groupBy("word", "context").agg(F.count(F.lit(1)).alias("together"))
-    contexts = words.select(F.col("word").alias("context"), F.col("n").alias("context_n"), F.col("number").alias("item"))
-    (
-        counted.join(words, "word").join(contexts, "context")
-        .select(F.col("number").alias("user"), "item", "together", "n", "context_n")
-        .write.parquet(f"{folder}/pairs")
-    )
+    # Pairs are counted by 64-bit hashes: among a million words, two share one with a chance of 1 in 37 million.
+    counted = neighbour_counts(sentences.select(F.transform("tokens", lambda word: F.xxhash64(word)).alias("tokens")), window)
+    users = words.select(F.xxhash64("word").alias("word"), F.col("number").alias("user"))
+    items = words.select(F.xxhash64("word").alias("context"), F.col("number").alias("item"))
+    counted.join(users, "word").join(items, "context").select("user", "item", "together").write.parquet(f"{folder}/pairs")
     table = spark.read.parquet(f"{folder}/pairs")
     sums = table.groupBy("user").agg(F.sum("together").alias("user_sum"))
     item_sums = table.groupBy("item").agg(F.sum("together").alias("item_sum"))
