@@ -89,7 +89,7 @@ def test_means_are_worked_out_once_and_not_for_every_element(spark):
     plan = scaled.select("scaled")._jdf.queryExecution().optimizedPlan().toString()
     for part in plan.split("lambdafunction(")[1:]:
         depths = itertools.accumulate({"(": 1, ")": -1}.get(letter, 0) for letter in part)
-        assert "tokens#" not in "".join(letter for letter, _ in zip(part, itertools.takewhile(lambda depth: depth >= 0, depths)))
+        assert "known#" not in "".join(letter for letter, _ in zip(part, itertools.takewhile(lambda depth: depth >= 0, depths)))
 
 
 def test_mood_changes_follow_each_author_and_keyword(spark):
