@@ -6,8 +6,12 @@ import itertools
 
 from pyspark.sql import functions as F
 
+from conftest import write_tables
+from textpulse.operators import forest, models
 from textpulse.operators.forest import grow_forest
 from textpulse.operators.models import fit_forest
+from textpulse.plans.models import split_corpus
+from textpulse.session import run_dir
 
 
 def test_a_tree_takes_the_split_that_lowers_the_variance_most(spark):
@@ -36,3 +40,29 @@ def test_the_forest_does_not_depend_on_partitions(spark):
     scores = {row["line_id"]: row["score"] for row in one.collect()}
     assert scores == {row["line_id"]: row["score"] for row in other.collect()}
     assert sum((scores[n] >= 0.5) == (label == 1.0) for n, _, label in rows) > 500
+
+
+def test_the_forest_is_the_same_when_sums_are_cut_into_pieces(spark, monkeypatch):
+    rows = [(n * 7919, float(n % 5 > 2), [n % 5, 5 + n % 7, 12 + n % 11], [1 + n % 3, 1, 2]) for n in range(400)]
+    texts = spark.createDataFrame(rows, "draw long, label double, buckets array<int>, counts array<int>")
+    settings = {"width": 32, "trees": 4, "depth": 4, "bins": 32, "seed": 5}
+    whole = forest.grow_forest(texts, **settings)
+    monkeypatch.setattr(forest, "BLOCK", 100)
+    pieces = forest.grow_forest(texts, **settings)
+    assert (whole.bucket >= 0).sum() > 8
+    assert all((getattr(whole, name) == getattr(pieces, name)).all() for name in ("bucket", "cut", "mean"))
+
+
+def test_levels_read_stored_texts_and_not_cached_ones(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(models, "grow_forest", lambda texts, *_: seen.append(texts))
+    fit_forest(spark.createDataFrame([(1, "a b", 1.0), (2, "a c", 0.0)], "line_id long, text string, label double"))
+    assert seen[0].count() == 2 and seen[0].inputFiles() and not seen[0].is_cached
+
+
+def test_a_corpus_in_one_file_is_spread_over_the_cores(spark):
+    folder = write_tables(spark, labelled_lines=[(n, "ds.csv", f"{n},{n % 2},some words") for n in range(50)])
+    lines = f"{folder}/labelled_lines.parquet"
+    spark.read.parquet(lines).coalesce(1).write.parquet(f"{folder}/one_file.parquet")
+    train, _ = split_corpus(spark, f"{folder}/one_file.parquet", run_dir(spark, "test_spread"), 6000, 11)
+    assert train.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1

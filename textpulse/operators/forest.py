@@ -1,9 +1,10 @@
 """Random-forest regression on the words of short texts.
 
 A text holds a few words of a large vocabulary. Trees are grown level by level, all together:
-each pass over the texts sums the labels for every word that a text does hold, Spark adds the
-sums up, and what lacks a word follows from the total of its node. Time and memory so grow with
-the words in the texts, not with texts times vocabulary.
+each pass over the texts sums the labels for every word that a text does hold, and what lacks a
+word follows from the total of its node. Time and memory so grow with the words in the texts, not
+with texts times vocabulary. There are millions of sums in a level, so Spark shuffles them as a few
+long arrays, grouped by tree, and not as a row each.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +31,10 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
     """Evenly spread numbers in [0, 1), always the same for the same 64-bit integers."""
     x = numbers.astype(np.uint64)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-    return (x >> np.uint64(11)) * 2.0**-53
+        x ^= x >> np.uint64(shift)
+        x *= np.uint64(factor)
+    x >>= np.uint64(11)
+    return x.view(np.int64) * 2.0**-53
 
 
 class Words(NamedTuple):
@@ -114,7 +118,7 @@ def grow_forest(texts: DataFrame, width: int, trees: int, depth: int, bins: int,
     splits = width + len(cuts)
     share = 1 / 3 if trees > 1 else 1.0
     salts = np.random.default_rng(seed).integers(0, 1 << 63, (trees, 2 << depth))
-    forest = Forest(np.full((trees, 2 << depth), -1), np.zeros((trees, 2 << depth), int), np.zeros((trees, 2 << depth)))
+    forest = Forest(np.full((trees, 2 << depth), -1, np.int32), np.zeros((trees, 2 << depth), int), np.zeros((trees, 2 << depth)))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Words]]:
         held, size = [], 0
@@ -135,18 +139,19 @@ def grow_forest(texts: DataFrame, width: int, trees: int, depth: int, bins: int,
         return np.searchsorted(DRAWN, mixed(draw ^ salts[tree, 0]), "right")
 
     def totals(batches):
-        for draw, label, _ in blocks(batches):
+        for draw, label, words in blocks(batches):
             times = [times_drawn(draw, tree) for tree in range(trees)]
-            sums = [range(trees), [x.sum() for x in times], [float(x @ label) for x in times]]
-            yield pa.RecordBatch.from_arrays([pa.array(sums[0], pa.int32()), *map(pa.array, sums[1:])], ["tree", "n", "y"])
+            sums = [[x.sum() for x in times], [float(x @ label) for x in times], [len(words.owner)] * trees]
+            yield pa.RecordBatch.from_arrays([pa.array(range(trees), pa.int32()), *map(pa.array, sums)], ["tree", "n", "y", "words"])
 
     def split_sums(batches):
-        grown, level = shared.value
+        grown, level, *_ = shared.value
         for draw, label, words in blocks(batches):
+            number = words.bucket.astype(np.int64) * 0x1E3779B97F4A7C15
             for tree in range(trees):
                 times, node = times_drawn(draw, tree), grown.leaves(tree, words)
-                at = np.flatnonzero(((times > 0) & (node >= 1 << level))[words.owner])
-                at = at[mixed(salts[tree, node[words.owner[at]]] ^ mixed_buckets(words.bucket[at])) < share]
+                tried = mixed(salts[tree][node][words.owner] ^ number) < share
+                at = np.flatnonzero(tried & ((times > 0) & (node >= 1 << level))[words.owner])
                 if not len(at):
                     continue
                 owner, bucket, count = words.owner[at], words.bucket[at].astype(np.int64), words.count[at]
@@ -159,37 +164,51 @@ def grow_forest(texts: DataFrame, width: int, trees: int, depth: int, bins: int,
                 keys, key = np.unique(node[owner] * splits + split, return_inverse=True)
                 n = np.bincount(key, times[owner], len(keys)).astype(np.int64)
                 y = np.bincount(key, (times * label)[owner], len(keys))
-                columns = [np.full(len(keys), tree, np.int32), (keys // splits).astype(np.int32), keys % splits, n, y]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["tree", "node", "split", "second_n", "second_y"])
-
-    def mixed_buckets(bucket: np.ndarray) -> np.ndarray:
-        return bucket.astype(np.int64) * 0x1E3779B97F4A7C15
-
-    sums = texts.mapInArrow(totals, "tree int, n long, y double").groupBy("tree").agg(F.sum("n"), F.sum("y")).collect()
-    nodes = [(tree, 1, n, y) for tree, n, y in sums if n]
-    for tree, node, n, y in nodes:
-        forest.mean[tree, node] = y / n
+                order = np.argsort(keys % pieces, kind="stable")
+                ends = pa.array(np.searchsorted((keys % pieces)[order], np.arange(pieces + 1)), pa.int32())
+                sums = [pa.ListArray.from_arrays(ends, pa.array(values[order])) for values in (keys, n, y)]
+                place = [pa.array([tree] * pieces, pa.int32()), pa.array(range(pieces), pa.int32())]
+                yield pa.RecordBatch.from_arrays([*place, *sums], ["tree", "piece", "keys", "n", "y"])
+
+    def best_splits(sums: pa.Table) -> pa.Table:
+        """The best split of every node among those in one piece of a tree's sums."""
+        _, _, node_n, node_y = shared.value
+        tree = sums["tree"][0].as_py()
+        all_keys, all_n, all_y = (pc.list_flatten(sums[name]).to_numpy() for name in ("keys", "n", "y"))
+        keys, key = np.unique(all_keys, return_inverse=True)
+        second_n, second_y = np.bincount(key, all_n, len(keys)), np.bincount(key, all_y, len(keys))
+        node, split = keys // splits, keys % splits
+        n, y = node_n[tree, node], node_y[tree, node]
+        first_n, first_y = n - second_n, y - second_y
+        gain = second_y * second_y / second_n + first_y * first_y / np.maximum(first_n, 1) - y * y / n
+        useful = np.flatnonzero((first_n > 0) & (gain > 0))
+        useful = useful[np.lexsort((split[useful], -gain[useful], node[useful]))]
+        best = useful[np.unique(node[useful], return_index=True)[1]]
+        columns = [node[best].astype(np.int32), split[best], second_n[best].astype(np.int64), second_y[best].astype(float), gain[best]]
+        return pa.table([pa.array([tree] * len(best), pa.int32()), *columns], ["tree", "node", "split", "n", "y", "gain"])
+
+    drawn = texts.mapInArrow(totals, "tree int, n long, y double, words long").groupBy("tree")
+    node_n, node_y, pieces = np.zeros((trees, 2 << depth), int), np.zeros((trees, 2 << depth)), 1
+    for tree, n, y, words in drawn.agg(F.sum("n"), F.sum("y"), F.sum("words")).collect():
+        node_n[tree, 1], node_y[tree, 1], pieces = n, y, math.ceil(max(words, 1) / BLOCK)
     for level in range(depth):
-        if not nodes:
-            break
-        shared = spark.sparkContext.broadcast((forest, level))
-        known = spark.createDataFrame(nodes, "tree int, node int, n long, y double")
-        found = (
-            texts.mapInArrow(split_sums, "tree int, node int, split long, second_n long, second_y double")
-            .groupBy("tree", "node", "split")
-            .agg(F.sum("second_n").alias("second_n"), F.sum("second_y").alias("second_y"))
-            .join(F.broadcast(known), ["tree", "node"])
-            .where("second_n < n")
+        shared = spark.sparkContext.broadcast((forest, level, node_n, node_y))
+        best = F.max_by(F.struct("split", "n", "y"), F.struct("gain", -F.col("split")))
+        chosen = (
+            texts.mapInArrow(split_sums, "tree int, piece int, keys array<long>, n array<long>, y array<double>")
+            .groupBy("tree", "piece")
+            .applyInArrow(best_splits, "tree int, node int, split long, n long, y double, gain double")
+            .groupBy("tree", "node")
+            .agg(best.alias("best"))
+            .collect()
         )
-        gain = F.expr("second_y * second_y / second_n + (y - second_y) * (y - second_y) / nullif(n - second_n, 0) - y * y / n")
-        best = F.max_by(F.struct("split", "n", "y", "second_n", "second_y"), F.struct("gain", -F.col("split")))
-        chosen = found.withColumn("gain", gain).where("gain > 0").groupBy("tree", "node").agg(best.alias("best")).collect()
-        nodes = []
-        for tree, node, (split, n, y, second_n, second_y) in chosen:
+        shared.destroy()
+        for tree, node, (split, n, y) in chosen:
             cut = int(cuts[split - width]) if split >= width else split << 32
             forest.bucket[tree, node], forest.cut[tree, node] = cut >> 32, cut & 0xFFFFFFFF
-            nodes += [(tree, 2 * node, n - second_n, y - second_y), (tree, 2 * node + 1, second_n, second_y)]
-        for tree, node, n, y in nodes:
-            forest.mean[tree, node] = y / n
-        shared.destroy()
+            node_n[tree, 2 * node : 2 * node + 2] = node_n[tree, node] - n, n
+            node_y[tree, 2 * node : 2 * node + 2] = node_y[tree, node] - y, y
+        if not chosen:
+            break
+    np.divide(node_y, node_n, out=forest.mean, where=node_n > 0)
     return forest

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from textpulse.operators.features import MIN_DOC_FREQ, WIDTH
 from textpulse.operators.forest import Forest, grow_forest
+from textpulse.session import run_dir
 
 #: Training fails with more distinct labels than this, unless a job sets its own number.
 MAX_CLASSES = 1000
@@ -216,7 +217,9 @@ def fit_forest(
 
     Buckets whose IDF weight is zero (fewer than ``min_doc_freq`` training documents) are
     constant zero and can never split a tree. Rows lie in ``partitions`` partitions, or in
-    two per core where that is more; the forest does not depend on it.
+    two per core where that is more; the forest does not depend on it. They are stored in the shared
+    checkpoint folder: a level is as slow as the executor that has most to do, and cached rows stay
+    where they were made.
     """
     partitions = max(partitions, 2 * train.sparkSession.sparkContext.defaultParallelism)
     weighting = Pipeline(
@@ -229,11 +232,10 @@ def fit_forest(
     texts = with_weighted_words(weighting.transform(train.repartition(partitions, "line_id", "text"))).select(
         F.xxhash64("line_id", "text").alias("draw"), "label", "buckets", "counts"
     )
-    texts = texts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return ForestModel(weighting, grow_forest(texts, width, trees, depth, bins, seed))
-    finally:
-        texts.unpersist()
+    folder = run_dir(train.sparkSession, "forest_texts")
+    texts.write.parquet(folder)
+    stored = train.sparkSession.read.schema(texts.schema).parquet(folder)
+    return ForestModel(weighting, grow_forest(stored, width, trees, depth, bins, seed))
 
 
 def skip_gram(

@@ -22,7 +22,7 @@ from textpulse.operators.mean_vectors import fit_vector_classifier
 from textpulse.session import run_dir
 from textpulse.sources.corpus import parse_corpus, with_split
 from textpulse.sources.posts import first_deliveries, utc_hour
-from textpulse.sources.tables import LABELLED_LINES, read_table, table_path
+from textpulse.sources.tables import LABELLED_LINES, parallel, read_table, table_path
 
 #: Partitions that the word vectors are trained in at least.
 WORD_VECTOR_PARTITIONS = 4
@@ -76,7 +76,7 @@ def split_corpus(
 
     Existing outputs are replaced only with ``overwrite``; otherwise writing fails.
     """
-    lines = spark.read.schema(LABELLED_LINES).parquet(lines_path)
+    lines = parallel(spark.read.schema(LABELLED_LINES).parquet(lines_path))
     accepted, rejects = parse_corpus(lines)
     rejects.write.mode(_mode(overwrite)).parquet(f"{output_dir}/rejects")
     data = with_split(accepted, seed=seed).withColumn(
